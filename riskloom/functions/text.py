@@ -140,7 +140,7 @@ def note_issues(lines: Column) -> Column:
         items,
         lambda x: F.struct(
             F.coalesce(
-                F.element_at(F.filter(heads, lambda h: h["i"] < x["i"]), -1)["c"], F.lit("General")
+                F.try_element_at(F.filter(heads, lambda h: h["i"] < x["i"]), F.lit(-1))["c"], F.lit("General")
             ).alias("type"),
             F.substring(strip_ws(F.substring(x["t"], 3, 1 << 30)), 1, 255).alias("title"),
         ),

@@ -189,19 +189,3 @@ def alert_digest(matches: DataFrame) -> DataFrame:
         F.count_distinct("owner_email").cast("bigint").alias("owners"),
         F.count_distinct("tool_name").cast("bigint").alias("tools"),
     )
-
-
-def csv_lines(df: DataFrame, order: list[Column]) -> DataFrame:
-    """(line_no, line) of a CSV rendering: every field quoted, quotes doubled, nulls
-    empty, the header first and prefixed with a UTF-8 byte-order mark."""
-    cols = df.columns
-
-    def quote(c: Column) -> Column:
-        return F.when(c.isNull(), F.lit("")).otherwise(F.concat(F.lit('"'), F.regexp_replace(c.cast("string"), '"', '""'), F.lit('"')))
-
-    header = ",".join('"' + c.replace('"', '""') + '"' for c in cols)
-    body = global_position(df, order, name="line_no").select(
-        (F.col("line_no") + 1).alias("line_no"), F.concat_ws(",", *[quote(F.col(c)) for c in cols]).alias("line")
-    )
-    head = df.sparkSession.range(1).select(F.lit(1).alias("line_no"), F.lit("\ufeff" + header).alias("line"))
-    return head.unionByName(body.select(F.col("line_no").cast("int").alias("line_no"), "line"))

@@ -43,7 +43,8 @@ METRIC_ARRAY = (
 
 def english_description(doc) -> F.Column:
     descs = doc["containers"]["cna"]["descriptions"]
-    return F.filter(F.coalesce(descs, F.array().cast("array<struct<lang:string,value:string>>")), lambda d: d["lang"] == "en")[0]["value"]
+    english = F.filter(F.coalesce(descs, F.array().cast("array<struct<lang:string,value:string>>")), lambda d: d["lang"] == "en")
+    return F.get(english, 0)["value"]
 
 
 def flatten_documents(docs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ EOL_SCHEMA = T.StructType([
 
 def strict_date(c: Column) -> Column:
     """A ``yyyy-MM-dd`` string that is a real calendar date, else null."""
-    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def eol_rows(entries: DataFrame) -> DataFrame:

@@ -92,9 +92,12 @@ def _source_url(html_url, landing_url):
     return F.coalesce(P.null_if_blank(html_url), P.null_if_blank(landing_url))
 
 
-def release_rows(normalized: DataFrame) -> DataFrame:
-    """One current row per (tool_name, version): newest crawl, then a top-level object
-    before a nested one, then the longer body, then the greater body."""
+def release_winners(normalized: DataFrame) -> DataFrame:
+    """(tool_name, version, w): the winning object of each key as an orderable struct.
+
+    ``max`` over these structs is associative, so winners of separate batches can be
+    merged later with the same ``max`` and give the same result as one pass.
+    """
     valid = normalized.filter(F.col("reason").isNull())
     winner = F.struct(
         F.col("crawled_at").alias("crawled_at"),
@@ -109,25 +112,38 @@ def release_rows(normalized: DataFrame) -> DataFrame:
         F.coalesce(F.size("issues"), F.lit(0)).alias("n_issues_raw"),
         F.col("issues").alias("issues"),
     )
+    return valid.groupBy("tool_name", "version").agg(F.max(winner).alias("w"))
+
+
+def merge_winners(*parts: DataFrame) -> DataFrame:
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked.groupBy("tool_name", "version").agg(F.max("w").alias("w"))
+
+
+def rows_from_winners(winners: DataFrame) -> DataFrame:
     w = F.col("w")
-    return (
-        valid.groupBy("tool_name", "version")
-        .agg(F.max(winner).alias("w"))
-        .select(
-            "tool_name",
-            "version",
-            F.when(~w["is_tracker"], F.to_date(P.parse_iso_timestamp(w["published_at"]))).alias("release_date"),
-            F.when(~w["is_tracker"], w["body"]).alias("body"),
-            _source_url(w["html_url"], w["landing_source_url"]).alias("source_url"),
-            w["source_type"].alias("source_type"),
-            w["crawled_at"].alias("crawled_at"),
-            F.when(w["is_tracker"], F.greatest(w["n_issues_raw"], F.lit(0))).otherwise(F.lit(0)).cast("int").alias("n_issues"),
-            w["is_tracker"].alias("is_tracker"),
-            w["issues"].alias("issues"),
-        )
+    return winners.select(
+        "tool_name",
+        "version",
+        F.when(~w["is_tracker"], F.to_date(P.parse_iso_timestamp(w["published_at"]))).alias("release_date"),
+        F.when(~w["is_tracker"], w["body"]).alias("body"),
+        _source_url(w["html_url"], w["landing_source_url"]).alias("source_url"),
+        w["source_type"].alias("source_type"),
+        w["crawled_at"].alias("crawled_at"),
+        F.when(w["is_tracker"], F.greatest(w["n_issues_raw"], F.lit(0))).otherwise(F.lit(0)).cast("int").alias("n_issues"),
+        w["is_tracker"].alias("is_tracker"),
+        w["issues"].alias("issues"),
     )
 
 
+def release_rows(normalized: DataFrame) -> DataFrame:
+    """One current row per (tool_name, version): newest crawl, then a top-level object
+    before a nested one, then the longer body, then the greater body."""
+    return rows_from_winners(release_winners(normalized))
+
+
 def release_rejects(parsed: DataFrame, normalized: DataFrame) -> DataFrame:
     """Rejected release objects plus landing rows whose payload is not a JSON object."""
     bad_objects = normalized.filter(F.col("reason").isNotNull()).select(
