@@ -67,84 +67,94 @@ def line_info(lines: Column) -> Column:
     )
 
 
-def section_items(info: Column, heading_pattern: str) -> Column:
-    """Items listed under the headings matching ``heading_pattern``.
+def _append(items: Column, x: Column) -> Column:
+    return F.concat(items, F.array(x))
 
-    A section runs from a matching heading to the next heading of the same or a lower
-    level number; deeper headings stay inside and are skipped. Bullets (``-``, ``*``,
-    ``+``) and numbered items start an item; other non-blank lines extend the last item.
-    """
-    headings = F.filter(info, lambda x: x["level"] > 0)
-    n_lines = F.size(info)
-    sections = F.transform(
-        F.filter(headings, lambda h: h["htext"].rlike(heading_pattern)),
-        lambda h: F.struct(
-            h["i"].alias("s"),
-            F.coalesce(
-                F.array_min(F.transform(
-                    F.filter(headings, lambda g: (g["i"] > h["i"]) & (g["level"] <= h["level"])),
-                    lambda g: g["i"],
-                )),
-                n_lines,
-            ).alias("e"),
-        ),
-    )
-    members = F.transform(
-        F.filter(
-            info,
-            lambda x: (x["level"] == 0) & (x["t"] != "")
-            & F.exists(sections, lambda s: (x["i"] > s["s"]) & (x["i"] < s["e"])),
-        ),
-        lambda x: F.struct(x["i"].alias("i"), x["t"].alias("t"), x["t"].rlike(_ITEM_MARKER).alias("start")),
-    )
-    starts = F.filter(members, lambda m: m["start"])
-    return F.transform(
-        starts,
-        lambda s, k: F.array_join(
-            F.concat(
-                F.array(strip_ws(F.regexp_replace(s["t"], _ITEM_MARKER, ""))),
-                F.transform(
-                    F.filter(
-                        members,
-                        lambda m: (~m["start"]) & (m["i"] > s["i"])
-                        & (m["i"] < F.coalesce(F.get(starts, k + 1)["i"], n_lines)),
-                    ),
-                    lambda m: m["t"],
-                ),
-            ),
-            " ",
-        ),
+
+def _extend_last(items: Column, t: Column) -> Column:
+    return F.concat(
+        F.slice(items, 1, F.size(items) - 1),
+        F.array(F.concat_ws(" ", F.try_element_at(items, F.lit(-1)), t)),
     )
 
 
-def note_issues(lines: Column) -> Column:
-    """Bullets (``- `` / ``* ``) of release notes as issues, typed by the last heading.
+def section_items_fold(info: Column, patterns: list[str]) -> Column:
+    """One pass over the lines collecting the items of every pattern's sections.
+
+    Returns struct(it0, it1, ...) with one item list per pattern. Per pattern the state
+    is (inside a section, its heading level, items): a heading of the same or a lower
+    level number closes the section, and a heading matching the pattern opens one when
+    none is open; deeper headings are skipped. Inside a section a bullet (``-``, ``*``,
+    ``+``) or numbered line starts an item and other non-blank lines extend the last
+    item. Each line is read once, so the cost is linear in the body (plus the item
+    copies of the array appends).
+    """
+    init = F.struct(*[
+        c for i in range(len(patterns)) for c in (
+            F.lit(False).alias(f"in{i}"), F.lit(0).alias(f"lv{i}"), F.array().cast("array<string>").alias(f"it{i}"),
+        )
+    ])
+
+    def step(acc, x):
+        is_heading = x["level"] > 0
+        is_start = x["t"].rlike(_ITEM_MARKER)
+        fields = []
+        for i, pattern in enumerate(patterns):
+            inside, level, items = acc[f"in{i}"], acc[f"lv{i}"], acc[f"it{i}"]
+            stays = inside & (x["level"] > level)
+            opens = ~stays & x["htext"].rlike(pattern)
+            new_inside = F.when(is_heading, stays | opens).otherwise(inside)
+            new_level = F.when(is_heading & opens, x["level"]).otherwise(level)
+            text_line = ~is_heading & inside & (x["t"] != "")
+            new_items = (
+                F.when(text_line & is_start, _append(items, strip_ws(F.regexp_replace(x["t"], _ITEM_MARKER, ""))))
+                .when(text_line & (F.size(items) > 0), _extend_last(items, x["t"]))
+                .otherwise(items)
+            )
+            fields += [new_inside.alias(f"in{i}"), new_level.alias(f"lv{i}"), new_items.alias(f"it{i}")]
+        return F.struct(*fields)
+
+    return F.aggregate(info, init, step)
+
+
+def with_section_items(df, body_col: str, outputs: dict[str, str]):
+    """Adds one item-list column per heading pattern (``{column: pattern}``)."""
+    names = list(outputs)
+    folded = section_items_fold(line_info(body_lines(F.col(body_col))), [outputs[n] for n in names])
+    df = df.withColumn("_sections", folded)
+    for i, name in enumerate(names):
+        df = df.withColumn(name, F.col("_sections")[f"it{i}"])
+    return df.drop("_sections")
+
+
+def note_issues_fold(lines: Column) -> Column:
+    """Bullets (``- `` / ``* ``) of release notes as struct(type, title), typed by the
+    last heading before them, in one pass over the lines.
 
     Lines are trimmed; a line starting with ``#`` is a heading whose text (hashes and
     spaces removed, 50 characters) becomes the category, ``General`` before any heading.
     """
-    info = F.transform(
-        lines,
-        lambda line, i: F.struct(i.alias("i"), strip_ws(line).alias("t")),
-    )
-    heads = F.transform(
-        F.filter(info, lambda x: x["t"].startswith("#")),
-        lambda x: F.struct(x["i"].alias("i"), F.substring(strip_ws(F.regexp_replace(x["t"], "^#+", "")), 1, 50).alias("c")),
-    )
-    items = F.filter(
-        info,
-        lambda x: (x["t"].startswith("- ") | x["t"].startswith("* "))
-        & (strip_ws(F.substring(x["t"], 3, 1 << 30)) != ""),
-    )
-    return F.transform(
-        items,
-        lambda x: F.struct(
-            F.coalesce(
-                F.try_element_at(F.filter(heads, lambda h: h["i"] < x["i"]), F.lit(-1))["c"], F.lit("General")
-            ).alias("type"),
-            F.substring(strip_ws(F.substring(x["t"], 3, 1 << 30)), 1, 255).alias("title"),
-        ),
-    )
+    item_type = "array<struct<type:string,title:string>>"
+    init = F.struct(F.lit("General").alias("cat"), F.array().cast(item_type).alias("items"))
+
+    def step(acc, line):
+        t = strip_ws(line)
+        title = strip_ws(F.substring(t, 3, 1 << 30))
+        is_heading = t.startswith("#")
+        is_item = (t.startswith("- ") | t.startswith("* ")) & (title != "")
+        cat = F.when(is_heading, F.substring(strip_ws(F.regexp_replace(t, "^#+", "")), 1, 50)).otherwise(acc["cat"])
+        items = F.when(
+            ~is_heading & is_item,
+            _append(acc["items"], F.struct(acc["cat"].alias("type"), F.substring(title, 1, 255).alias("title"))),
+        ).otherwise(acc["items"])
+        return F.struct(cat.alias("cat"), items.alias("items"))
+
+    return F.aggregate(lines, init, step)["items"]
+
+
+def with_note_issues(df, body_col: str, out: str):
+    """Adds ``out``: the note bullets of ``body_col`` as struct(type, title)."""
+    return df.withColumn(out, note_issues_fold(body_lines(F.col(body_col))))
 
 
 def classify_change(text: Column) -> Column:

@@ -1,5 +1,12 @@
 """Set-based substring search.
 
+Two strategies answer the same question. When the number of (text, term) pairs is
+small enough — both counts are measured first — the distinct terms are broadcast and
+every text is tested against every term with ``instr``. Beyond that bound nothing is
+broadcast and the anchored n-gram equi-join below is used, whose cost grows with the
+text length rather than with the number of terms.
+
+
 ``substring_matches`` answers "which texts contain which terms" for a table of terms
 and a table of texts without comparing every term with every text: each term is
 anchored on its first ``min(len, anchor)`` characters, texts are exploded into their
@@ -15,18 +22,29 @@ from pyspark.sql import functions as F
 from riskloom.functions.version import strip_ws
 
 
-def substring_matches(terms: DataFrame, texts: DataFrame, text_keys: list[str], anchor: int = 4) -> DataFrame:
+# Largest number of (text, term) pairs tested by broadcasting the terms.
+MAX_BROADCAST_PAIRS = 50_000_000
+# Largest number of distinct terms ever broadcast.
+MAX_BROADCAST_TERMS = 100_000
+
+
+def substring_matches(terms: DataFrame, texts: DataFrame, text_keys: list[str], anchor: int = 4,
+                      max_pairs: int = MAX_BROADCAST_PAIRS) -> DataFrame:
     """(term, *text_keys) for every text containing the term (case-sensitive).
 
     ``terms``: term (non-empty). ``texts``: ``text_keys`` + text.
     """
-    t = (
-        terms.select("term").filter(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
-        .withColumn("glen", F.least(F.length("term"), F.lit(anchor)))
-    )
+    t = terms.select("term").filter(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
+    body = texts.select(*text_keys, F.col("text")).filter(F.col("text").isNotNull() & (F.col("text") != ""))
+    n_terms = t.count()
+    if n_terms == 0:
+        return body.select(F.lit(None).cast("string").alias("term"), *text_keys).limit(0)
+    if n_terms <= MAX_BROADCAST_TERMS and n_terms * body.count() <= max_pairs:
+        pairs = body.join(F.broadcast(t), F.instr(F.col("text"), F.col("term")) > 0)
+        return pairs.select("term", *text_keys)
+    t = t.withColumn("glen", F.least(F.length("term"), F.lit(anchor)))
     t = t.withColumn("gram", F.expr("substring(term, 1, glen)"))
     lengths = sorted(r[0] for r in t.select("glen").distinct().collect())
-    body = texts.select(*text_keys, F.col("text")).filter(F.col("text").isNotNull() & (F.col("text") != ""))
     if not lengths:
         return body.select(F.lit(None).cast("string").alias("term"), *text_keys).limit(0)
     grams = None

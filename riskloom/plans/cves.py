@@ -3,8 +3,8 @@
 Landed vulnerability documents are deduplicated per CVE id (newest crawl wins), parsed
 once with a declared schema and flattened with array expressions. Affected entries are
 matched to catalog products by name/alias (an equi-join on an alias index) and by alias
-mentions in the description (an n-gram anchored join verified with ``instr``, so no
-description is compared against the whole catalog). Ranges are built per
+mentions in the description (``operators.search.substring_matches``: a size-checked
+broadcast of the aliases, or an n-gram anchored join verified with ``instr``). Ranges are built per
 (CVE, product) and expanded to concrete release versions with the rank-interval join of
 ``riskloom.operators.version_ranges``.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import payloads as P
 from riskloom.functions.version import version_key
+from riskloom.operators.search import substring_matches
 from riskloom.operators.version_ranges import expand_ranges
 
 RANGE_TYPE = "array<struct<from_version:string,to_version:string,from_inclusive:boolean,to_inclusive:boolean>>"
@@ -105,41 +106,18 @@ def alias_index(catalog: DataFrame) -> DataFrame:
     return ids.unionByName(aliases).filter(F.col("name").isNotNull()).distinct()
 
 
-def description_mentions(docs: DataFrame, catalog: DataFrame, anchor: int = 4) -> DataFrame:
+def description_mentions(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """(cve_id, tool_name) where a non-empty lower-cased alias occurs in the lower-cased
-    English description.
-
-    Every alias is anchored on its first ``min(len, anchor)`` characters. Descriptions
-    are exploded into their substrings of those (few) anchor lengths only, joined to the
-    aliases on the anchor, and each candidate is verified with ``instr``. The anchor
-    lengths in use are read from the catalog (at most ``anchor`` values).
-    """
+    English description (a substring search of all aliases over all descriptions)."""
     aliases = (
         catalog.select(F.col("product_id").alias("tool_name"), F.explode(F.coalesce("aliases", F.array().cast("array<string>"))).alias("a"))
-        .select("tool_name", F.lower("a").alias("alias"))
-        .filter(F.col("alias").isNotNull() & (F.col("alias") != ""))
+        .select("tool_name", F.lower("a").alias("term"))
+        .filter(F.col("term").isNotNull() & (F.col("term") != ""))
         .distinct()
-        .withColumn("alen", F.least(F.length("alias"), F.lit(anchor)))
     )
-    aliases = aliases.withColumn("gram", F.expr("substring(alias, 1, alen)"))
-    lengths = sorted(r[0] for r in aliases.select("alen").distinct().collect())
-    text = docs.select("cve_id", F.lower(english_description(F.col("doc"))).alias("d")).filter(F.col("d").isNotNull() & (F.col("d") != ""))
-    if not lengths:
-        return text.select("cve_id", F.lit(None).cast("string").alias("tool_name")).limit(0)
-    grams = None
-    for n in lengths:
-        g = text.select(
-            "cve_id", F.lit(n).alias("alen"),
-            F.explode(F.array_distinct(F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length("d") - n + 1, F.lit(1))),
-                lambda i: F.substring(F.col("d"), i, n),
-            ))).alias("gram"),
-        )
-        grams = g if grams is None else grams.unionByName(g)
-    # Candidates carry only ids; the description is joined back once for verification.
-    cand = grams.join(aliases, ["alen", "gram"]).select("cve_id", "tool_name", "alias").distinct()
-    verified = cand.join(text, "cve_id").filter(F.instr("d", F.col("alias")) > 0)
-    return verified.select("cve_id", "tool_name").distinct()
+    text = docs.select("cve_id", F.lower(english_description(F.col("doc"))).alias("text"))
+    hits = substring_matches(aliases.select("term"), text, ["cve_id"])
+    return hits.join(aliases, "term").select("cve_id", "tool_name").distinct()
 
 
 def product_matches(docs: DataFrame, catalog: DataFrame) -> DataFrame:

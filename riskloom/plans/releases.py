@@ -165,12 +165,8 @@ def release_rejects(parsed: DataFrame, normalized: DataFrame) -> DataFrame:
 
 def with_sections(rows: DataFrame) -> DataFrame:
     """Adds breaking_changes and deprecated_apis item lists extracted from the body."""
-    info = X.line_info(X.body_lines(F.col("body")))
-    return (
-        rows.withColumn("_info", info)
-        .withColumn("breaking_changes", X.section_items(F.col("_info"), X.BREAKING_HEADING))
-        .withColumn("deprecated_apis", X.section_items(F.col("_info"), X.DEPRECATED_HEADING))
-        .drop("_info")
+    return X.with_section_items(
+        rows, "body", {"breaking_changes": X.BREAKING_HEADING, "deprecated_apis": X.DEPRECATED_HEADING}
     )
 
 
@@ -190,8 +186,9 @@ def classify_changes(sectioned: DataFrame) -> DataFrame:
     )
 
 
-def issue_list(rows: DataFrame) -> Column:
-    """Issues of a current release row: tracker issues, or note bullets under headings."""
+def with_issue_list(rows: DataFrame, out: str = "issue_list") -> DataFrame:
+    """Adds the issues of each current release row: tracker issues, or note bullets
+    under headings."""
     tracker = F.transform(
         F.coalesce(F.col("issues"), F.array().cast(P.RELEASE_PAYLOAD["issues"].dataType)),
         lambda i: F.struct(
@@ -204,18 +201,20 @@ def issue_list(rows: DataFrame) -> Column:
         ),
     )
     notes = F.transform(
-        X.note_issues(X.body_lines(F.col("body"))),
+        F.col("_notes"),
         lambda n: F.struct(
             F.lit("").alias("issue_id"), n["type"].alias("type"), n["title"].alias("title"),
             F.lit(None).cast("string").alias("url"),
         ),
     )
-    return F.when(F.col("is_tracker"), tracker).otherwise(notes)
+    with_notes = X.with_note_issues(rows, "body", "_notes")
+    return with_notes.withColumn(out, F.when(F.col("is_tracker"), tracker).otherwise(notes)).drop("_notes")
 
 
 def release_issues(rows: DataFrame) -> DataFrame:
     return (
-        rows.select("tool_name", "version", F.posexplode(issue_list(rows)).alias("position", "i"))
+        with_issue_list(rows)
+        .select("tool_name", "version", F.posexplode("issue_list").alias("position", "i"))
         .select(
             "tool_name", "version", F.col("position").cast("int").alias("position"),
             "i.issue_id", "i.type", "i.title", "i.url",
@@ -225,10 +224,10 @@ def release_issues(rows: DataFrame) -> DataFrame:
 
 def silver_releases(rows: DataFrame) -> DataFrame:
     """The silver release table: current rows with sections, issues and classified changes."""
-    sectioned = with_sections(rows)
+    sectioned = with_issue_list(with_sections(rows), "issue_list")
     return sectioned.select(
         "tool_name", "version", "release_date", "source_url", "source_type", "crawled_at",
-        issue_list(sectioned).alias("issues"),
+        F.col("issue_list").alias("issues"),
         "breaking_changes",
         F.transform(
             F.transform("breaking_changes", lambda t: F.struct(t.alias("text"), X.classify_change(t).alias("c"))),
