@@ -73,7 +73,14 @@ def release_rows(landing):
         if reason:
             continue
         body = o["body"]
-        order = (r["crawled_at"], not o["nested"], len(body) if body is not None else -1, body or "")
+
+        def nz(x):
+            return (x is not None, x if x is not None else "")
+
+        # The stated order, then the remaining fields as a deterministic tie-break.
+        order = (r["crawled_at"], not o["nested"], len(body) if body is not None else -1, nz(body),
+                 nz(o["published_at"]), nz(o["html_url"]), nz(r["source_url"]), r["source_type"],
+                 r["source_type"] == "jira", len(o["issues"] or []))
         key = (r["tool_name"], v)
         if key not in best or order > best[key][0]:
             best[key] = (order, r, o)
