@@ -150,3 +150,40 @@ def current_license(events: DataFrame, default: str = "Apache 2.0") -> DataFrame
         )).alias("w")
     )
     return best.select("tool_name", F.coalesce(F.col("w.new_license"), F.lit(default)).alias("license"))
+
+
+# DuckDB statements of the end-of-life queries over the landed tables, used to check the
+# plans above (as_of = 2027-01-01).
+EOL_ROWS_SQL = """
+SELECT tool_name, latest_eol_version,
+       CASE WHEN regexp_full_match(eol_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(eol_date, '%Y-%m-%d') AS DATE) END AS eol_date,
+       CASE WHEN regexp_full_match(eos_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(eos_date, '%Y-%m-%d') AS DATE) END AS eos_date,
+       notes
+FROM eol_entries
+"""
+
+EOL_STATUS_SQL = f"""
+WITH e AS ({EOL_ROWS_SQL})
+SELECT tool_name, eol_date, eos_date,
+       CAST(eol_date - DATE '2027-01-01' AS INTEGER) AS days_remaining,
+       CASE WHEN eol_date < DATE '2027-01-01' THEN 'EOL'
+            WHEN eol_date < DATE '2027-01-01' + INTERVAL 90 DAY THEN 'Maintenance'
+            ELSE 'Active' END AS lifecycle_status,
+       CAST(row_number() OVER (ORDER BY eol_date, tool_name) AS INTEGER) AS position
+FROM e WHERE eol_date IS NOT NULL
+"""
+
+EOL_WINDOW_SQL = f"""
+WITH e AS ({EOL_ROWS_SQL})
+SELECT tool_name, eol_date, CAST(eol_date - DATE '2027-01-01' AS INTEGER) AS days,
+       (eol_date - DATE '2027-01-01') > 0 AND (eol_date - DATE '2027-01-01') <= 90 AS approaching
+FROM e WHERE eol_date IS NOT NULL AND abs(eol_date - DATE '2027-01-01') <= 180
+"""
+
+EOL_PROGRESS_SQL = f"""
+WITH e AS ({EOL_ROWS_SQL})
+SELECT tool_name,
+       least(greatest(100.0 * (DATE '2027-01-01' - CAST(eol_date - INTERVAL 180 DAY AS DATE)) / 180.0, 0.0), 100.0) AS progress,
+       CAST(greatest(0, eol_date - DATE '2027-01-01') AS INTEGER) AS days_left
+FROM e WHERE eol_date IS NOT NULL
+"""
