@@ -203,3 +203,87 @@ def test_eol_queries(spark, world):
         p = 100 * ((AS_OF_DATE - (e - dt.timedelta(days=180))).days) / 180
         exp[t] = (round(min(max(p, 0.0), 100.0), 9), max(0, (e - AS_OF_DATE).days))
     assert prog == exp
+
+
+CONFIG_PATTERNS = [
+    ("changed_default", r"The default value of `?([^`\s]+)`? has changed from `?([^`\s]+)`? to `?([^`\s]+)`?"),
+    ("new_param", r"New configuration:\s*`?([^`\s]+)`?\s*\(default:\s*`?([^`\s\)]+)`?\)"),
+    ("deprecated", r"Deprecated:\s*`?([^`\s]+)`?\s*will be removed"),
+]
+
+
+def test_config_changes(spark, world):
+    import re
+
+    exp = {}
+    for t, vs in world.versions.items():
+        for i, v in enumerate(vs):
+            body = world.releases[(t, v)]["body"]
+            if body is None:
+                continue
+            frm = vs[i - 1] if i else "unknown"
+            for kind, pat in CONFIG_PATTERNS:
+                for m in re.finditer(pat, body, re.I):
+                    g = m.groups()
+                    param = g[0]
+                    key = (t, frm, v, param)
+                    if key in exp:
+                        continue
+                    p = param.lower()
+                    if kind == "changed_default":
+                        impact = "High" if ("security" in p or "auth" in p) else "Medium"
+                        vals = (g[1], g[2])
+                    elif kind == "new_param":
+                        impact = "High" if "security" in p else "Low"
+                        vals = (None, g[1])
+                    else:
+                        impact, vals = "Low", (None, None)
+                    exp[key] = (kind, *vals, impact)
+    got = {(r.tool_name, r.from_version, r.to_version, r.param_name): (r.change_type, r.old_default, r.new_default, r.impact_level)
+           for r in q.config_changes_extract(spark, world.base).collect()}
+    assert got == exp
+
+
+def test_version_diff_cves_and_overall(spark, world):
+    got = {(r.request_id, r.cve_id): r.status for r in q.version_diff_cves(spark, world.base).collect()}
+    exp = {}
+    for rid, tool, f, t in _requests(world.base, "version_diff"):
+        if f is None or t is None or tool not in world.versions:
+            continue
+        for (cid, tl), c in world.cves.items():
+            if tl != tool:
+                continue
+            fx = c["fixed_in_version"]
+            a_from, a_to = M.affects(c["affected_ranges"], f), M.affects(c["affected_ranges"], t)
+            if a_from and fx is not None and M.core(fx) <= M.core(t):
+                exp[(rid, cid)] = "resolved"
+            elif not a_from and (a_to or fx is None or M.core(fx) > M.core(t)):
+                exp[(rid, cid)] = "new"
+    assert got == exp
+    overall = {r.request_id: (r.total_steps, r.overall, r.effort) for r in q.upgrade_overall(spark, world.base).collect()}
+    valid = [rid for rid, tool, f, t in _requests(world.base, "upgrade_path") if f and t and tool in world.versions]
+    assert sorted(overall) == sorted(valid)
+
+
+def test_stream_critical_alerts(spark, world):
+    import json as _json
+
+    catalog = read_rows(world.base, "product_catalog")
+    best = {}
+    for r in read_rows(world.base, "cve_landing"):
+        if not M.is_object(r["raw_json"]):
+            continue
+        d = _json.loads(r["raw_json"])
+        cid = (d.get("cveMetadata") or {}).get("cveId")
+        if not cid:
+            continue
+        flat = M.flatten(cid, r, d)
+        if flat["severity"] not in ("Critical", "High"):
+            continue
+        for _, tool, _, _ in M.product_matches(cid, d, catalog):
+            score = flat["cvss_score"]
+            order = (r["crawled_at"], -score if score is not None else float("inf"))
+            if (cid, tool) not in best or order < best[(cid, tool)][0]:
+                best[(cid, tool)] = (order, (r["crawled_at"], flat["severity"], score))
+    got = {(r.cve_id, r.tool_name): (r.first_crawled_at, r.severity, r.cvss_score) for r in q.stream_critical_alerts(spark, world.base).collect()}
+    assert got == {k: v for k, (_, v) in best.items()}
