@@ -26,6 +26,8 @@ from riskloom.functions.version import strip_ws
 MAX_BROADCAST_PAIRS = 50_000_000
 # Largest number of distinct terms ever broadcast.
 MAX_BROADCAST_TERMS = 100_000
+# Largest number of distinct terms whose anchors are broadcast to prune n-grams map-side.
+MAX_ANCHOR_TERMS = 1_000_000
 
 
 def substring_matches(terms: DataFrame, texts: DataFrame, text_keys: list[str], anchor: int = 4,
@@ -57,7 +59,10 @@ def substring_matches(terms: DataFrame, texts: DataFrame, text_keys: list[str],
             ))).alias("gram"),
         ).filter(F.length("gram") == n)
         grams = g if grams is None else grams.unionByName(g)
-    cand = grams.join(t, ["glen", "gram"]).select("term", *text_keys).distinct()
+    # With a bounded term set the anchors are broadcast, so only n-grams that start a
+    # term leave the map side; otherwise both sides are shuffled on (length, gram).
+    anchors = F.broadcast(t) if n_terms <= MAX_ANCHOR_TERMS else t
+    cand = grams.join(anchors, ["glen", "gram"]).select("term", *text_keys).distinct()
     verified = cand.join(body, text_keys).filter(F.instr(F.col("text"), F.col("term")) > 0)
     return verified.select("term", *text_keys)
 
