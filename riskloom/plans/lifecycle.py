@@ -187,3 +187,25 @@ SELECT tool_name,
        CAST(greatest(0, eol_date - DATE '2027-01-01') AS INTEGER) AS days_left
 FROM e WHERE eol_date IS NOT NULL
 """
+
+
+def requested_entries(docs: DataFrame) -> DataFrame:
+    """The entry each compatibility document was fetched for: the first entry of a list
+    when ``requested_version`` is "latest", else the first whose version starts with
+    the requested prefix; a single object is its own entry."""
+    body = F.col("body_json")
+    entries = (
+        F.when(F.json_array_length(body).isNotNull(), F.from_json(body, T.ArrayType(P.COMPAT_ENTRY)))
+        .when(P.is_json_object(body), F.array(F.from_json(body, P.COMPAT_ENTRY)))
+    )
+    pick = F.when(
+        F.col("requested_version") == "latest", F.get(F.col("_entries"), 0)
+    ).otherwise(F.get(F.filter("_entries", lambda e: e["version"].startswith(F.col("requested_version"))), 0))
+    return (
+        docs.withColumn("_entries", entries)
+        .withColumn("e", pick)
+        .filter(F.col("e").isNotNull())
+        .select("tool_name", "requested_version", "fetched_at", F.col("e.version").alias("version"),
+                F.col("e.java_min").alias("java_min"), F.col("e.scala").alias("scala"),
+                F.col("e.dependencies").alias("dependencies"))
+    )

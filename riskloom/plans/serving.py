@@ -290,3 +290,24 @@ def changes_by_category(classified: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.count_if("action_required").cast("bigint").alias("n_action"),
     )
+
+
+def sorted_by(df: DataFrame, column: str, descending: bool = False) -> DataFrame:
+    """A user-chosen sort: strings compare case-insensitively, nulls last both ways, the
+    remaining columns break ties so the order is total."""
+    dtype = dict(df.dtypes)[column]
+    key = F.lower(F.col(column)) if dtype == "string" else F.col(column)
+    first = key.desc_nulls_last() if descending else key.asc_nulls_last()
+    rest = [F.col(c).asc_nulls_last() for c in df.columns if c != column and not dict(df.dtypes)[c].startswith(("array", "map", "struct"))]
+    return global_position(df, [first, *rest])
+
+
+def page_meta(df: DataFrame, page_size: int, page: int) -> DataFrame:
+    """Paging totals of a result: total rows, pages, and whether the page has a next or
+    previous page (one aggregate)."""
+    total = df.agg(F.count(F.lit(1)).cast("bigint").alias("total"))
+    pages = F.greatest(F.ceil(F.col("total") / F.lit(page_size)), F.lit(1)).cast("bigint")
+    return total.select(
+        "total", pages.alias("pages"), F.lit(page).alias("page"), F.lit(page_size).alias("page_size"),
+        (F.lit(page) < pages).alias("has_next"), (F.lit(page) > 1).alias("has_prev"),
+    )
