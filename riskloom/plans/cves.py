@@ -25,13 +25,18 @@ RANGE_TYPE = "array<struct<from_version:string,to_version:string,from_inclusive:
 
 
 def latest_documents(landing: DataFrame) -> DataFrame:
-    """Per document id, the landing row with the latest crawl (then greatest raw_json)."""
-    meta = F.from_json("raw_json", "cveMetadata struct<cveId:string>")
-    candidates = landing.filter(P.is_json_object("raw_json")).select(
-        meta["cveMetadata"]["cveId"].alias("cve_id"), "crawled_at", "raw_json"
-    ).filter(F.col("cve_id").isNotNull() & (F.col("cve_id") != ""))
-    best = candidates.groupBy("cve_id").agg(F.max(F.struct("crawled_at", "raw_json")).alias("w"))
-    return best.select("cve_id", F.col("w.crawled_at").alias("crawled_at"), P.parse(F.col("w.raw_json"), P.CVE_DOCUMENT).alias("doc"))
+    """Per document id, the landing row with the latest crawl (then greatest raw_json).
+
+    Documents are parsed before the deduplicating shuffle and the parsed struct travels
+    with the winner, so every consumer of the documents (flattening, product matching,
+    ranges, description search) reuses the same exchange instead of re-reading and
+    re-parsing the landing table.
+    """
+    parsed = landing.filter(P.is_json_object("raw_json")).select(
+        "crawled_at", "raw_json", P.parse("raw_json", P.CVE_DOCUMENT).alias("doc")
+    ).withColumn("cve_id", F.col("doc.cveMetadata.cveId")).filter(F.col("cve_id").isNotNull() & (F.col("cve_id") != ""))
+    best = parsed.groupBy("cve_id").agg(F.max(F.struct("crawled_at", "raw_json", "doc")).alias("w"))
+    return best.select("cve_id", F.col("w.crawled_at").alias("crawled_at"), F.col("w.doc").alias("doc"))
 
 
 METRIC_ARRAY = (
