@@ -31,17 +31,19 @@ MAX_ANCHOR_TERMS = 1_000_000
 
 
 def substring_matches(terms: DataFrame, texts: DataFrame, text_keys: list[str], anchor: int = 4,
-                      max_pairs: int = MAX_BROADCAST_PAIRS) -> DataFrame:
+                      max_pairs: int = MAX_BROADCAST_PAIRS, text_count: int | None = None) -> DataFrame:
     """(term, *text_keys) for every text containing the term (case-sensitive).
 
-    ``terms``: term (non-empty). ``texts``: ``text_keys`` + text.
+    ``terms``: term (non-empty). ``texts``: ``text_keys`` + text. ``text_count`` is an
+    upper bound on the number of texts when the caller knows one cheaply (for example
+    the row count of the table the texts come from); otherwise the texts are counted.
     """
     t = terms.select("term").filter(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
     body = texts.select(*text_keys, F.col("text")).filter(F.col("text").isNotNull() & (F.col("text") != ""))
     n_terms = t.count()
     if n_terms == 0:
         return body.select(F.lit(None).cast("string").alias("term"), *text_keys).limit(0)
-    if n_terms <= MAX_BROADCAST_TERMS and n_terms * body.count() <= max_pairs:
+    if n_terms <= MAX_BROADCAST_TERMS and n_terms * (text_count if text_count is not None else body.count()) <= max_pairs:
         pairs = body.join(F.broadcast(t), F.instr(F.col("text"), F.col("term")) > 0)
         return pairs.select("term", *text_keys)
     t = t.withColumn("glen", F.least(F.length("term"), F.lit(anchor)))

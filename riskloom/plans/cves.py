@@ -111,9 +111,10 @@ def alias_index(catalog: DataFrame) -> DataFrame:
     return ids.unionByName(aliases).filter(F.col("name").isNotNull()).distinct()
 
 
-def description_mentions(docs: DataFrame, catalog: DataFrame) -> DataFrame:
+def description_mentions(docs: DataFrame, catalog: DataFrame, doc_bound: int | None = None) -> DataFrame:
     """(cve_id, tool_name) where a non-empty lower-cased alias occurs in the lower-cased
-    English description (a substring search of all aliases over all descriptions)."""
+    English description (a substring search of all aliases over all descriptions).
+    ``doc_bound`` bounds the number of documents (the landing row count)."""
     aliases = (
         catalog.select(F.col("product_id").alias("tool_name"), F.explode(F.coalesce("aliases", F.array().cast("array<string>"))).alias("a"))
         .select("tool_name", F.lower("a").alias("term"))
@@ -121,11 +122,11 @@ def description_mentions(docs: DataFrame, catalog: DataFrame) -> DataFrame:
         .distinct()
     )
     text = docs.select("cve_id", F.lower(english_description(F.col("doc"))).alias("text"))
-    hits = substring_matches(aliases.select("term"), text, ["cve_id"])
+    hits = substring_matches(aliases.select("term"), text, ["cve_id"], text_count=doc_bound)
     return hits.join(aliases, "term").select("cve_id", "tool_name").distinct()
 
 
-def product_matches(docs: DataFrame, catalog: DataFrame) -> DataFrame:
+def product_matches(docs: DataFrame, catalog: DataFrame, doc_bound: int | None = None) -> DataFrame:
     """(cve_id, tool_name, entry_index, rule) for every affected entry and product."""
     entries = affected_entries(docs)
     by_name = (
@@ -134,7 +135,7 @@ def product_matches(docs: DataFrame, catalog: DataFrame) -> DataFrame:
         .select("cve_id", "tool_name", "entry_index")
         .distinct()
     )
-    mentioned = description_mentions(docs, catalog)
+    mentioned = description_mentions(docs, catalog, doc_bound)
     by_description = (
         entries.select("cve_id", "entry_index")
         .join(mentioned, "cve_id")
@@ -242,7 +243,8 @@ class CveBuild:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return product_matches(self.docs, self.catalog)
+        # The landing row count bounds the documents (a metadata read for parquet).
+        return product_matches(self.docs, self.catalog, self.landing.count())
 
     @cached_property
     def ranges(self) -> DataFrame:

@@ -510,15 +510,14 @@ def stream_release_ingest(spark, base):
 
 
 def stream_critical_alerts(spark, base):
-    from riskloom.operators.tables import SnapshotTable
     from riskloom.sources.tables import table_path
-    from riskloom.streaming.ingest import start_alert_stream
+    from riskloom.streaming.ingest import alert_table, start_alert_stream
 
     lake = Lake(spark, base)
     root = run_folder(spark, "alert-stream")
     q = start_alert_stream(spark, table_path(base, "cve_landing"), lake.table("product_catalog"), f"{root}/alerts", f"{root}/checkpoint")
     q.awaitTermination()
-    return SnapshotTable(spark, f"{root}/alerts").read()
+    return alert_table(spark, f"{root}/alerts")
 
 
 def tracker_latest_released(spark, base):

@@ -1,11 +1,13 @@
 """Structured Streaming jobs over landing folders.
 
-Both jobs read a landing folder as a file stream and fold each micro-batch into a
-snapshot table through ``foreachBatch``. The fold is an associative ``max``/``min``
-over orderable structs, so the final table does not depend on how files were split
-into micro-batches or in which order they arrived, and replaying a micro-batch after a
-failure (between the table commit and the checkpoint commit) leaves the table as it
-was. Progress is checkpointed: a restarted query skips files already committed.
+Both jobs read a landing folder as a file stream. Each micro-batch is reduced to its
+own winners (an associative ``max``/``min`` over orderable structs) and appended to a
+``BatchLog`` under its batch id, which costs O(batch) however large the table has
+grown; readers fold the committed batches with the same aggregate. The final table
+therefore does not depend on how files were split into micro-batches or in which order
+they arrived, and a micro-batch replayed after a failure (between its append and the
+checkpoint commit) is skipped by its batch marker. Progress is checkpointed: a
+restarted query skips files already committed.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions import payloads as P
-from riskloom.operators.tables import SnapshotTable
+from riskloom.operators.tables import BatchLog
 from riskloom.plans import cves as V
 from riskloom.plans import releases as R
 from riskloom.sources.tables import INPUT_SCHEMAS
@@ -45,21 +47,13 @@ def start_release_stream(spark: SparkSession, landing_path: str, table_root: str
                          checkpoint: str, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Fold landed release files into a table of per-key winners (see
     ``releases.release_winners``) and append each micro-batch's rejects."""
-    winners = SnapshotTable(spark, table_root)
-    rejects = SnapshotTable(spark, rejects_root)
+    winners = BatchLog(spark, table_root)
+    rejects = BatchLog(spark, rejects_root)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         build = R.ReleaseBuild(batch)
-        new = R.release_winners(build.normalized)
-        merged = R.merge_winners(winners.read(), new) if winners.exists() else new
-        winners.commit(merged)
-        rejected = build.rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        # A replayed micro-batch must not append its rejects twice.
-        if rejects.exists():
-            rejected = rejected.join(rejects.read().select("batch_id").distinct(), "batch_id", "left_anti")
-            rejects.append(rejected)
-        else:
-            rejects.commit(rejected)
+        winners.append(R.release_winners(build.normalized), batch_id)
+        rejects.append(build.rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     writer = _read_stream(spark, landing_path, "release_landing", max_files).writeStream.foreachBatch(fold).option(
         "checkpointLocation", checkpoint
@@ -69,8 +63,12 @@ def start_release_stream(spark: SparkSession, landing_path: str, table_root: str
 
 
 def release_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """Current silver release rows from the streamed winners table."""
-    return R.rows_from_winners(SnapshotTable(spark, table_root).read())
+    """Current silver release rows from the streamed winners log."""
+    return R.rows_from_winners(R.merge_winners(BatchLog(spark, table_root).read()))
+
+
+def rejects_table(spark: SparkSession, rejects_root: str) -> DataFrame:
+    return BatchLog(spark, rejects_root).read()
 
 
 def qualifying_pairs(landing: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -102,19 +100,21 @@ def first_alerts(pairs: DataFrame) -> DataFrame:
 def start_alert_stream(spark: SparkSession, landing_path: str, catalog: DataFrame, table_root: str,
                        checkpoint: str, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Critical/high CVE-tool pairs, each kept once with its earliest qualifying crawl."""
-    table = SnapshotTable(spark, table_root)
+    table = BatchLog(spark, table_root)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        new = qualifying_pairs(batch, catalog)
-        if table.exists():
-            cur = table.read().select(
-                "cve_id", "tool_name", F.col("first_crawled_at").alias("crawled_at"), "severity", "cvss_score"
-            )
-            new = cur.unionByName(new)
-        table.commit(first_alerts(new))
+        table.append(first_alerts(qualifying_pairs(batch, catalog)), batch_id)
 
     writer = _read_stream(spark, landing_path, "cve_landing", max_files).writeStream.foreachBatch(fold).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def alert_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """One row per qualifying pair from the streamed alert log."""
+    batches = BatchLog(spark, table_root).read().select(
+        "cve_id", "tool_name", F.col("first_crawled_at").alias("crawled_at"), "severity", "cvss_score"
+    )
+    return first_alerts(batches)

@@ -12,7 +12,8 @@ from riskloom.operators.tables import SnapshotTable, upsert_frames
 from riskloom.plans import assets as A
 from riskloom.plans import releases as R
 from riskloom.plans.jobs import Warehouse, run_asset_sync, run_release_job
-from riskloom.streaming.ingest import release_table, start_release_stream
+from riskloom.operators.tables import BatchLog
+from riskloom.streaming.ingest import rejects_table, release_table, start_release_stream
 
 
 def rows_of(df, cols):
@@ -117,11 +118,11 @@ def test_release_stream_equals_batch_and_restarts(spark, scratch):
     glob = f"{landing_dir}/*"
     q1 = start_release_stream(spark, glob, f"{root}/w", f"{root}/rej", f"{root}/ckpt", max_files=1)
     q1.awaitTermination()
-    first_versions = SnapshotTable(spark, f"{root}/w").versions()
+    first_batches = BatchLog(spark, f"{root}/w").committed()
     q2 = start_release_stream(spark, glob, f"{root}/w", f"{root}/rej", f"{root}/ckpt", max_files=1)
     q2.awaitTermination()
-    assert SnapshotTable(spark, f"{root}/w").versions() == first_versions  # nothing reprocessed
+    assert BatchLog(spark, f"{root}/w").committed() == first_batches == [0, 1, 2]  # nothing reprocessed
     cols = ["tool_name", "version", "crawled_at", "body"]
     batch = R.ReleaseBuild(frame(spark, "release_landing", all_rows)).rows
     assert rows_of(release_table(spark, f"{root}/w"), cols) == rows_of(batch, cols)
-    assert SnapshotTable(spark, f"{root}/rej").read().filter("rejection_reason = 'Malformed JSON'").count() == 1
+    assert rejects_table(spark, f"{root}/rej").filter("rejection_reason = 'Malformed JSON'").count() == 1
