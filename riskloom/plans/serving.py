@@ -311,3 +311,14 @@ def page_meta(df: DataFrame, page_size: int, page: int) -> DataFrame:
         "total", pages.alias("pages"), F.lit(page).alias("page"), F.lit(page_size).alias("page_size"),
         (F.lit(page) < pages).alias("has_next"), (F.lit(page) > 1).alias("has_prev"),
     )
+
+
+def stack_matrix(compared: DataFrame) -> DataFrame:
+    """The stack comparison transposed to (request_id, metric, tool_name, value): one row
+    per compared tool and metric, ready to be laid out with tools as columns."""
+    metrics = ["latest_version", "lifecycle_status", "cve_risk", "eol_date", "license",
+               "critical_cves", "high_cves", "total_cves", "java_requirement"]
+    as_text = compared.select("request_id", "tool_name", *[F.col(m).cast("string").alias(m) for m in metrics])
+    return as_text.unpivot(["request_id", "tool_name"], metrics, "metric", "value").select(
+        "request_id", "metric", "tool_name", "value"
+    )

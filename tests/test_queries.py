@@ -287,3 +287,11 @@ def test_stream_critical_alerts(spark, world):
                 best[(cid, tool)] = (order, (r["crawled_at"], flat["severity"], score))
     got = {(r.cve_id, r.tool_name): (r.first_crawled_at, r.severity, r.cvss_score) for r in q.stream_critical_alerts(spark, world.base).collect()}
     assert got == {k: v for k, (_, v) in best.items()}
+
+
+def test_stack_matrix(spark, world):
+    from riskloom.plans.serving import stack_matrix
+
+    compared = q.stack_comparator(spark, world.base)
+    long = stack_matrix(compared)
+    assert long.count() == compared.count() * 9

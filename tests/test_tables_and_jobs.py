@@ -126,3 +126,16 @@ def test_release_stream_equals_batch_and_restarts(spark, scratch):
     batch = R.ReleaseBuild(frame(spark, "release_landing", all_rows)).rows
     assert rows_of(release_table(spark, f"{root}/w"), cols) == rows_of(batch, cols)
     assert rejects_table(spark, f"{root}/rej").filter("rejection_reason = 'Malformed JSON'").count() == 1
+
+
+def test_retention_job(spark, scratch):
+    from riskloom.plans.jobs import run_retention
+
+    landing = frame(spark, "release_landing", [
+        release("a", {}, crawled=(2026, 9, 1), processed=True), release("a", {}, crawled=(2026, 11, 1), processed=True),
+        release("a", {}, crawled=(2026, 1, 1), processed=False),
+    ])
+    table = SnapshotTable(spark, f"{scratch}/landing")
+    first = table.commit(landing)
+    run_retention(spark, table, dt.datetime(2027, 1, 1))
+    assert table.read().count() == 2 and table.read(version=first).count() == 3
