@@ -295,3 +295,102 @@ def test_stack_matrix(spark, world):
     compared = q.stack_comparator(spark, world.base)
     long = stack_matrix(compared)
     assert long.count() == compared.count() * 9
+
+
+def _breaking(world):
+    out = {}
+    for (t, v), r in world.releases.items():
+        items = M.section_items(r["body"], M.BREAKING)
+        if items:
+            out[(t, v)] = (r["release_date"], len(items))
+    return out
+
+
+def test_breaking_recent_and_detail(spark, world):
+    br = _breaking(world)
+
+    def order_key(k):
+        date = br[k][0]
+        return (date is None, -(date.toordinal()) if date else 0, k[0])
+
+    ranked = sorted(br, key=lambda k: (order_key(k), ))
+    # version order descending inside equal (date, tool)
+    from functools import cmp_to_key
+
+    def cmp(a, b):
+        ka, kb = order_key(a), order_key(b)
+        if ka != kb:
+            return -1 if ka < kb else 1
+        return -M.cmp_total(a[1], b[1])
+
+    ranked = sorted(br, key=cmp_to_key(cmp))
+    g = {k: i for i, k in enumerate(ranked, 1)}
+    per_tool = defaultdict(list)
+    for k in ranked:
+        per_tool[k[0]].append(k)
+    trank = {k: i for lst in per_tool.values() for i, k in enumerate(lst, 1)}
+    exp = {k: (br[k][1], g[k], trank[k]) for k in ranked if g[k] <= 20 or trank[k] <= 5}
+    got = {(r.tool_name, r.version): (r.n_breaking, r.global_rank, r.tool_rank) for r in q.breaking_recent(spark, world.base).collect()}
+    assert got == exp
+    detail = {r.tool_name: list(r.recent_breaking) for r in q.tool_detail(spark, world.base).collect()}
+    for t, lst in per_tool.items():
+        assert detail[t] == [v for _, v in lst[:5]], t
+
+
+def test_changes_by_category(spark, world):
+    exp = defaultdict(lambda: [0, 0])
+    for (t, v), r in world.releases.items():
+        for item in M.section_items(r["body"], M.BREAKING):
+            cat, impact, action = M.classify(item)
+            exp[(t, cat)][0] += 1
+            exp[(t, cat)][1] += int(action)
+    got = {(r.tool_name, r.category): [r.n, r.n_action] for r in q.changes_by_category(spark, world.base).collect()}
+    assert got == dict(exp)
+
+
+def test_universal_search(spark, world):
+    import re as _re
+
+    def sanitize(s):
+        return _re.sub("[%;]", "", s).replace("_", " ").strip() if s is not None else ""
+
+    gold = world.gold()
+    got = defaultdict(list)
+    for r in q.universal_search(spark, world.base).collect():
+        got[(r.request_id, r.section)].append((r.position, r.item))
+    for r in read_rows(world.base, "api_requests"):
+        if r["kind"] != "search":
+            continue
+        term = sanitize(r["query_text"])
+        if not term:
+            assert not any(k[0] == r["request_id"] for k in got)
+            continue
+        cves = sorted(((c["cvss_score"] is None, -(c["cvss_score"] or 0), cid, tool) for (cid, tool), c in world.cves.items()
+                       if term in cid or term in (c["description"] or "")))[:5]
+        tools = sorted(t for t in gold if term in t)[:5]
+        assert [i for _, i in sorted(got.get((r["request_id"], "cve"), []))] == [c[2] for c in cves]
+        assert [i for _, i in sorted(got.get((r["request_id"], "tool"), []))] == tools
+
+
+def test_asset_exposure_and_alerts(spark, world):
+    assets = [r.asDict() for r in q.asset_inventory_sync(spark, world.base).collect()]
+    versions = defaultdict(list)
+    for (t, v) in world.releases:
+        versions[t].append(v)
+    affected = defaultdict(set)
+    for (cid, tool), c in world.cves.items():
+        for v in versions.get(tool, []):
+            if M.affects(c["affected_ranges"], v):
+                affected[(tool, v)].add(cid)
+    got = {(r.tool_name, r.project_name, r.environment): (r.n_critical, r.n_high) for r in q.asset_risk_overview(spark, world.base).collect()}
+    for a in assets:
+        ids = affected.get((a["tool_name"], a["version_in_use"]), set())
+        sev = [world.cves[(cid, a["tool_name"])]["severity"] for cid in ids]
+        assert got[(a["tool_name"], a["project_name"], a["environment"])] == (sev.count("Critical"), sev.count("High"))
+    matches = {(r.cve_id, r.tool_name, r.project_name, r.environment) for r in q.alert_matches(spark, world.base).collect()}
+    exp = set()
+    for a in assets:
+        for (cid, tool), c in world.cves.items():
+            if tool.lower() == a["tool_name"].lower() and M.affects(c["affected_ranges"], a["version_in_use"]):
+                exp.add((cid, a["tool_name"], a["project_name"], a["environment"]))
+    assert matches == exp
