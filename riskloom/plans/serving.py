@@ -225,11 +225,13 @@ def universal_search(cve_rows: DataFrame, gold: DataFrame, release_rows: DataFra
                      requests: DataFrame, per_section: int = 5) -> DataFrame:
     req = search_requests(requests)
     terms = req.select("term")
+    # Each text source is counted once and the count reused by its two searches.
+    n_cves, n_releases = cve_rows.count(), release_rows.count()
 
     cve_ids = cve_rows.select("cve_id", "tool_name", F.col("cve_id").alias("text"))
     cve_desc = cve_rows.select("cve_id", "tool_name", F.col("description").alias("text"))
-    cve_hits = substring_matches(terms, cve_ids, ["cve_id", "tool_name"]).unionByName(
-        substring_matches(terms, cve_desc, ["cve_id", "tool_name"])
+    cve_hits = substring_matches(terms, cve_ids, ["cve_id", "tool_name"], text_count=n_cves).unionByName(
+        substring_matches(terms, cve_desc, ["cve_id", "tool_name"], text_count=n_cves)
     ).distinct().join(cve_rows.select("cve_id", "tool_name", "cvss_score"), ["cve_id", "tool_name"])
     cve_top = top_k(cve_hits, ["term"], [F.col("cvss_score").desc_nulls_last(), F.col("cve_id"), F.col("tool_name")], per_section)
     cve_sec = cve_top.select("term", F.lit("cve").alias("section"), "position", F.col("cve_id").alias("item"))
@@ -239,8 +241,10 @@ def universal_search(cve_rows: DataFrame, gold: DataFrame, release_rows: DataFra
     tool_sec = tool_top.select("term", F.lit("tool").alias("section"), "position", F.col("tool_name").alias("item"))
 
     rel = release_rows.select("tool_name", "version", "release_date")
-    v_hits = substring_matches(terms, rel.select("tool_name", "version", F.col("version").alias("text")), ["tool_name", "version"]).unionByName(
-        substring_matches(terms, rel.select("tool_name", "version", F.col("tool_name").alias("text")), ["tool_name", "version"])
+    v_hits = substring_matches(
+        terms, rel.select("tool_name", "version", F.col("version").alias("text")), ["tool_name", "version"], text_count=n_releases
+    ).unionByName(
+        substring_matches(terms, rel.select("tool_name", "version", F.col("tool_name").alias("text")), ["tool_name", "version"], text_count=n_releases)
     ).distinct().join(rel, ["tool_name", "version"]).join(ranked.select("tool_name", "version", "key"), ["tool_name", "version"])
     v_top = top_k(v_hits, ["term"], [F.col("release_date").desc_nulls_last(), F.col("tool_name"), F.col("key").desc(), F.col("version").desc()], per_section)
     v_sec = v_top.select("term", F.lit("version").alias("section"), "position", F.concat_ws(" ", "tool_name", "version").alias("item"))
