@@ -145,3 +145,10 @@ def assert_suite(suite: str, results: DataFrame) -> None:
     failing = results.filter(~F.col("success")).limit(20).collect()
     if failing:
         raise DataQualityError(suite, [tuple(r) for r in failing])
+
+
+def duplicate_samples(table: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
+    """The ``n`` most repeated keys of a table (count > 1), for a failing uniqueness
+    check: most repeated first, then by key."""
+    counts = table.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    return counts.orderBy(F.col("n").desc(), *keys).limit(n)

@@ -68,3 +68,8 @@ def test_search_terms(spark):
     gold = spark.createDataFrame([("kestrel",), ("parker",), ("café",)], "tool_name string")
     got = sorted(tuple(r) for r in S.tool_search(gold, req).collect())
     assert got == [(1, "parker"), (4, "café")]
+
+
+def test_duplicate_samples(spark):
+    df = spark.createDataFrame([("a", "1")] * 3 + [("b", "1")] * 2 + [("c", "1")], "tool_name string, version string")
+    assert [tuple(r) for r in Q.duplicate_samples(df, ["tool_name", "version"]).collect()] == [("a", "1", 3), ("b", "1", 2)]
