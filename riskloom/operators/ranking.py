@@ -36,7 +36,10 @@ def top_k(df: DataFrame, group_cols: list[str], order_cols: list[Column], k: int
 
 def global_position(df: DataFrame, order_cols: list[Column], name: str = "position") -> DataFrame:
     """``df`` with ``name`` = 1..n following ``order_cols`` (which must be a total order)."""
-    ranged = df.repartitionByRange(*order_cols).withColumn("_pid", F.spark_partition_id())
+    # An explicit partition count keeps adaptive execution from coalescing this shuffle,
+    # so every reader of it sees the same partition numbers.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id())
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
