@@ -168,11 +168,7 @@ def classify_change(text: Column) -> Column:
             cond = c if cond is None else (cond | c)
         category = F.when(cond, F.lit(name)) if category is None else category.when(cond, F.lit(name))
     category = category.otherwise(F.lit("UNCATEGORIZED"))
-    impact = (
-        F.when(category.isin("REMOVAL", "SECURITY"), F.lit("High"))
-        .when(category.isin("API_CHANGE", "DEPENDENCY_CHANGE"), F.lit("Medium"))
-        .otherwise(F.lit("Low"))
-    )
+    impact = F.create_map(*[F.lit(x) for kv in CATEGORY_IMPACT.items() for x in kv])[category]
     return F.struct(
         category.alias("category"), impact.alias("impact"), impact.isin("High", "Medium").alias("action_required")
     )

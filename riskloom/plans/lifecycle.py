@@ -14,13 +14,6 @@ from riskloom.operators.graph import shortest_distances
 from riskloom.operators.ranking import global_position
 from riskloom.plans.gold import lifecycle_status
 
-EOL_SCHEMA = T.StructType([
-    T.StructField("tool_name", T.StringType()), T.StructField("latest_eol_version", T.StringType()),
-    T.StructField("eol_date", T.DateType()), T.StructField("eos_date", T.DateType()),
-    T.StructField("notes", T.StringType()),
-])
-
-
 def strict_date(c: Column) -> Column:
     """A ``yyyy-MM-dd`` string that is a real calendar date, else null."""
     return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))

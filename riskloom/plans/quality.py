@@ -60,9 +60,7 @@ def row_count() -> Check:
 def run_suite(table: DataFrame, checks: list[Check], unique_key: list[str] | None = None) -> DataFrame:
     """(tool_name, check, success, unexpected) for every tool present in ``table``."""
     aggs = []
-    names = []
     for i, c in enumerate(checks):
-        names.append(c.name)
         if c.name.startswith("exists:"):
             continue
         aggs.append(F.count_if(c.unexpected).alias(f"u{i}"))

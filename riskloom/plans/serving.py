@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskloom.functions.version import normalize_tag, version_key
+from riskloom.functions.version import normalize_tag
 from riskloom.operators.ranking import global_position, top_k
 from riskloom.operators.search import sanitize_term, substring_matches
 from riskloom.operators.version_ranges import expand_ranges

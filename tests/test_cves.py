@@ -4,7 +4,6 @@ against the plain-Python statement of the rules."""
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 import model as M
 from helpers import frame, read_rows, ts

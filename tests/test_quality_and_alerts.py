@@ -5,7 +5,6 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-import model as M
 from helpers import ts
 from riskloom.plans import assets as A
 from riskloom.plans import quality as Q

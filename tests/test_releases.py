@@ -2,12 +2,11 @@
 plain-Python statement of the rules."""
 
 import datetime as dt
-import json
 
 import pytest
 
 import model as M
-from helpers import frame, read_rows, release, ts
+from helpers import frame, read_rows, release
 from riskloom.plans import releases as R
 
 # Invented release notes exercising nested headings, numbered items above 9, paragraph
@@ -62,10 +61,6 @@ def landing_rows():
     return rows
 
 
-def _normalize_ts(rows):
-    return rows
-
-
 @pytest.fixture(scope="module")
 def built(spark):
     return R.ReleaseBuild(frame(spark, "release_landing", landing_rows()))

@@ -7,11 +7,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from helpers import frame, release, ts, write_table
+from helpers import frame, release, ts
 from riskloom.operators.tables import SnapshotTable, upsert_frames
 from riskloom.plans import assets as A
 from riskloom.plans import releases as R
-from riskloom.plans.jobs import Warehouse, run_asset_sync, run_release_job
+from riskloom.plans.jobs import Warehouse, run_release_job
 from riskloom.operators.tables import BatchLog
 from riskloom.streaming.ingest import rejects_table, release_table, start_release_stream
 

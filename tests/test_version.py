@@ -1,6 +1,5 @@
 """Version algebra: golden vectors and properties against the plain-Python order."""
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
