@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,22 @@ class Lake:
         self.base = base
         self.as_of = as_of
 
+    # ---- shared storage for report runs -------------------------------------------
+    def persist_core(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "Lake":
+        """Keep the tables most reports share (current releases with sections, ranked
+        versions, CVE rows) in executor storage while many reports are built from this
+        lake, so each is computed once rather than once per report. Lost blocks are
+        recomputed from the landing tables. Call ``unpersist_core`` when done."""
+        self._persisted = [self.release_build.sectioned, self.ranked_versions, self.cve_build.rows]
+        for df in self._persisted:
+            df.persist(level)
+        return self
+
+    def unpersist_core(self) -> None:
+        for df in getattr(self, "_persisted", []):
+            df.unpersist()
+        self._persisted = []
+
     # ---- time parameters -------------------------------------------------------
     @property
     def as_of_ts(self):

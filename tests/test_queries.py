@@ -394,3 +394,16 @@ def test_asset_exposure_and_alerts(spark, world):
             if tool.lower() == a["tool_name"].lower() and M.affects(c["affected_ranges"], a["version_in_use"]):
                 exp.add((cid, a["tool_name"], a["project_name"], a["environment"]))
     assert matches == exp
+
+
+def test_persisted_lake_gives_the_same_reports(spark, smoke_dir):
+    from riskloom.lake import Lake
+    from riskloom.plans import serving as S
+
+    plain = Lake(spark, smoke_dir)
+    cached = Lake(spark, smoke_dir).persist_core()
+    try:
+        for build in (lambda lk: lk.gold, lambda lk: S.version_list(lk.release_build.sectioned, lk.ranked_versions, lk.cve_affected_versions)):
+            assert sorted(map(tuple, build(plain).collect()), key=repr) == sorted(map(tuple, build(cached).collect()), key=repr)
+    finally:
+        cached.unpersist_core()
