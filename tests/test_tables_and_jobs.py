@@ -139,3 +139,16 @@ def test_retention_job(spark, scratch):
     first = table.commit(landing)
     run_retention(spark, table, dt.datetime(2027, 1, 1))
     assert table.read().count() == 2 and table.read(version=first).count() == 3
+
+
+def test_refresh_statistics(spark, scratch):
+    from riskloom.operators.tables import refresh_statistics
+
+    spark.range(10).write.parquet(f"{scratch}/stats")
+    spark.sql(f"CREATE TABLE stats_probe USING parquet LOCATION '{scratch}/stats'")
+    try:
+        refresh_statistics(spark, "stats_probe")
+        desc = {r[0]: r[1] for r in spark.sql("DESCRIBE TABLE EXTENDED stats_probe").collect()}
+        assert "10 rows" in desc.get("Statistics", "")
+    finally:
+        spark.sql("DROP TABLE IF EXISTS stats_probe")
