@@ -20,6 +20,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="riskloom-test-warehouse-"))
     )
     for k, v in SESSION_CONF.items():
         builder = builder.config(k, v)
