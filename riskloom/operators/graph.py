@@ -3,9 +3,9 @@
 Each round joins the current frontier to the edges, removes nodes already reached
 (``left_anti``) and appends the rest with the next depth. Rounds stop when the frontier
 is empty, so cycles terminate and every node is reported once with its shortest
-distance. The reached set is checkpointed to the session's shared checkpoint folder
-each round, which keeps the plan small however deep the graph is and lets a lost
-executor recompute from the last round instead of from the first.
+distance. Each round's new nodes are checkpointed to the session's shared checkpoint
+folder, so the reached set is a union of materialised rounds: the plan stays small
+however deep the graph is, and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ def shortest_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int | Non
         ).checkpoint(eager=True)
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint(eager=True)
+        # The reached set stays a union of checkpointed rounds: its lineage is a list of
+        # materialised leaves, so it needs no checkpoint of its own.
+        reached = reached.unionByName(step)
         frontier = step
     return reached

@@ -407,3 +407,24 @@ def test_persisted_lake_gives_the_same_reports(spark, smoke_dir):
             assert sorted(map(tuple, build(plain).collect()), key=repr) == sorted(map(tuple, build(cached).collect()), key=repr)
     finally:
         cached.unpersist_core()
+
+
+def test_eol_impacted_tools(spark, world):
+    gold = world.gold()
+    edges = defaultdict(set)
+    for r in q.dependency_edges(spark, world.base).collect():
+        edges[r.target_tool].add(r.source_tool)
+    depth = {t: 0 for t, g in gold.items() if g["eol_date"] is not None and g["eol_date"] < AS_OF_DATE}
+    frontier = list(depth)
+    d = 0
+    while frontier:
+        d += 1
+        nxt = []
+        for t in frontier:
+            for s in edges.get(t, ()):
+                if s not in depth:
+                    depth[s] = d
+                    nxt.append(s)
+        frontier = nxt
+    got = {r.tool_name: r.depth for r in q.eol_impacted_tools(spark, world.base).collect()}
+    assert got == depth
