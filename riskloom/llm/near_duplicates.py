@@ -205,6 +205,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     return found.select(key, F.col("n").alias("n_shingles"), F.coalesce("component_id", key).alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without near duplicates: of each group the one with the least key stays.
+
+    Of rows that repeat both key and text one stays; a row with a null key always stays.
+    """
+    gone = near_duplicates(docs, size, percent, key, text).filter(F.col("component_id") != F.col(key)).select(key).distinct()
+    left = docs.join(gone, key, "left_anti").withColumn("_mark", F.xxhash64(text))
+    return left.dropDuplicates([key, "_mark"]).select(docs.columns)
+
+
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-identical documents, of which a corpus needs one each."""
     return near_duplicates(spark.read.parquet(f"{base_dir}/documents.parquet"), 4, 85)

@@ -8,13 +8,15 @@ layer combines the filters into one probability.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.textbytes import flat, map_texts
+from riskloom.llm.textbytes import flat, map_texts, slices
 
 FILTERS, WIDTH, STEP = 12, 5, 2
 HALF_CHUNK = 64  # filter places; a chunk is two halves, and each half but the ends is in two chunks
@@ -22,6 +24,7 @@ PAD = 256  # what a filter reads beyond the end of a text
 
 TRAINING_ROWS = 3_000  # labelled texts that the driver trains on
 TRAINING_BYTES = 16_384  # longer texts are left out of training; scoring reads all texts whole
+LEAST_STEPS = 240  # small training sets are repeated until the weights have moved so often
 ACCEPTED = 0.7
 
 
@@ -75,6 +78,7 @@ class QualityNetwork:
     def fit(self, texts: pa.Array, good: np.ndarray, epochs: int = 5, batch: int = 64, rate: float = 0.02, seed: int = 2) -> QualityNetwork:
         """Train on labelled texts with Adam; both classes weigh the same in total."""
         draw = np.random.default_rng(seed)
+        epochs = max(epochs, -(-LEAST_STEPS * batch // max(len(good), 1)))
         weight = np.where(good, 0.5 / max(good.mean(), 1e-3), 0.5 / max(1 - good.mean(), 1e-3)).astype(np.float32)
         weights = [self.filters, self.offset, self.combine, self.bias]
         mean, square, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
@@ -146,6 +150,17 @@ def score_quality(docs: DataFrame, network: QualityNetwork, key: str = "doc_id",
     return map_texts(rows, text, f"`{key}` {docs.schema[key].dataType.simpleString()}, held_out boolean, score double, predicted int", each)
 
 
+def keep_good(docs: DataFrame, network: QualityNetwork, text: str = "text") -> DataFrame:
+    """The documents that the network accepts, with all their columns."""
+    weights, place = docs.sparkSession.sparkContext.broadcast(network), docs.columns.index(text)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, place):
+            yield part.filter(pa.array(weights.value.score(*flat(part.column(place))) >= ACCEPTED))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality scores by which low-quality documents are kept out of a training corpus."""
     docs, labels = (spark.read.parquet(f"{base_dir}/{t}.parquet") for t in ("documents", "labels"))
