@@ -92,13 +92,17 @@ def first_prefixes(docs: DataFrame, text: str, size: int, percent: int) -> DataF
 
 
 def second_prefixes(entries: DataFrame, percent: int) -> DataFrame:
-    """Cut each class's prefix by rarity; ``needed`` is how many n-grams it must share with another."""
-    often = entries.groupBy("gram").agg(F.count("*").alias("often")).filter("often > 1")
-    shared = entries.join(often, "gram").groupBy("n", "signature").agg(F.array_sort(F.collect_list(F.struct("often", "gram"))).alias("shared"))
+    """Cut each class's prefix by rarity; ``needed`` is how many n-grams it must share with another.
+
+    ``core`` is high for classes whose n-grams are all frequent, as those of a text that others copy.
+    """
+    often = entries.groupBy("gram").agg(F.count("*").alias("often"), F.min("signature").alias("low"), F.max("signature").alias("high"))
+    often = often.filter("low != high").select("gram", "often")
+    shared = entries.join(often, "gram").groupBy("n", "signature").agg(F.array_sort(F.collect_set(F.struct("often", "gram"))).alias("shared"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[str, list] = {"gram": [], "n": [], "signature": [], "needed": []}
+            found: dict[str, list] = {"gram": [], "n": [], "signature": [], "needed": [], "core": []}
             lists, bounds = batch.column(2).flatten(), np.r_[0, np.cumsum(batch.column(2).value_lengths())]
             often, grams = (c.to_numpy() for c in lists.flatten())
             for row, (n, signature) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
@@ -109,39 +113,37 @@ def second_prefixes(entries: DataFrame, percent: int) -> DataFrame:
                 most = min(matches, MOST_MATCHES)
                 asked = np.arange(1, most + 1)
                 reads = np.cumsum(often[low:high] - 1)[high - low - matches + asked - 1]
-                needed = int(asked[np.argmin(reads + VERIFYING * reads / asked)])
+                likely = np.minimum(reads / asked, often[low:high][high - low - matches + asked - 1])  # copies share all n-grams at once
+                needed = int(asked[np.argmin(reads + VERIFYING * likely)])
                 kept = grams[low : high - matches + needed]
                 found["gram"].append(kept)
-                for name, value in (("n", n), ("signature", signature), ("needed", needed)):
+                for name, value in (("n", n), ("signature", signature), ("needed", needed), ("core", often[low:high].sum() // _prefix(n, percent))):
                     found[name].append(np.full(len(kept), value, np.int64))
             yield _arrow({k: np.concatenate([np.zeros(0, np.int64), *v]) for k, v in found.items()})
 
-    return shared.mapInArrow(cut, "gram long, n long, signature long, needed long").select("gram", F.struct("n", "signature").alias("node"), "needed")
+    return shared.mapInArrow(cut, "gram long, n long, signature long, needed long, core long").select("gram", F.struct("n", "signature").alias("node"), "needed", "core")
 
 
 def class_sets(docs: DataFrame, nodes: DataFrame, text: str, size: int) -> DataFrame:
     """The whole sets of the classes ``nodes``, as bytes. A bit array of fixed size holds back most others."""
-    places = nodes.select(F.pmod(F.xxhash64("node.signature"), F.lit(SIEVE_BITS)).alias("at"))
+    places = nodes.select(F.col("node.signature").bitwiseAND(F.lit(SIEVE_BITS - 1)).alias("at"))
     rows = places.groupBy(F.shiftright("at", 5).alias("i")).agg(F.expr("bit_or(shiftleft(1L, int(at & 31)))").alias("bits")).toArrow()
     sieve = np.zeros(SIEVE_BITS >> 5, np.uint32)
     sieve[rows.column("i").to_numpy()] = rows.column("bits").to_numpy()
     sieve = docs.sparkSession.sparkContext.broadcast(sieve)
 
+    def wanted(signature: int) -> bool:
+        at = signature & (SIEVE_BITS - 1)
+        return bool(sieve.value[at >> 5] >> (at & 31) & 1)
+
     def each(part: pa.RecordBatch) -> pa.RecordBatch:
-        sets = {(len(s), _signature(s)): s for s in gram_sets(part.column(0), size)}
+        sets = {(len(s), mark): s for s in gram_sets(part.column(0), size) if wanted(mark := _signature(s))}
         return pa.RecordBatch.from_arrays(
             [pa.array([n for n, _ in sets], pa.int64()), pa.array([s for _, s in sets], pa.int64()), pa.array([s.tobytes() for s in sets.values()], pa.binary())],
             names=["n", "signature", "grams"],
         )
 
-    def wanted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column(0).to_numpy()
-            yield batch.filter(pa.array((sieve.value[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool)))
-
     sets = map_texts(docs.select(text), text, "n long, signature long, grams binary", each)
-    columns = "at long, n long, signature long, grams binary"
-    sets = sets.select(F.pmod(F.xxhash64("signature"), F.lit(SIEVE_BITS)).alias("at"), "n", "signature", "grams").mapInArrow(wanted, columns)
     return sets.select(F.struct("n", "signature").alias("node"), "grams").join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
@@ -166,14 +168,13 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def class_components(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     """Component of every class that is similar to another one."""
-    entries = second_prefixes(first_prefixes(docs, text, size, percent).distinct(), percent).checkpoint()
+    entries = second_prefixes(first_prefixes(docs, text, size, percent), percent).checkpoint()
     sets = class_sets(docs, entries.select("node").distinct(), text, size).checkpoint()
     similar_size = lambda a, b: (F.col(f"{a}.n") * 100 >= F.col(f"{b}.n") * percent) & (F.col(f"{b}.n") * 100 >= F.col(f"{a}.n") * percent)
     agreeing = lambda found: found.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("needed").alias("needed")).filter("shared >= needed").select("a", "b")
 
-    # every class with one or two others for each n-gram: as many pairs as index entries
-    ends = entries.groupBy("gram").agg(*[f(F.struct("node", "needed")).alias(c) for f, c in ((F.min, "low"), (F.max, "high"))]).filter("low.node != high.node")
-    tied = entries.join(ends, "gram").select("node", "needed", F.explode(F.array("low", "high")).alias("end"))
+    # every class with the most copied one for each n-gram: no more pairs than index entries
+    tied = entries.join(entries.groupBy("gram").agg(F.max(F.struct("core", "node", "needed")).alias("end")), "gram")
     tied = tied.select(F.col("node").alias("a"), F.col("end.node").alias("b"), F.least("needed", "end.needed").alias("needed"))
     links = verified(agreeing(tied.filter((F.col("a") != F.col("b")) & similar_size("a", "b"))), sets, percent).checkpoint()
 
