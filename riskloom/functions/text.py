@@ -86,7 +86,7 @@ def section_items_fold(info: Column, patterns: list[str]) -> Column:
     level number closes the section, and a heading matching the pattern opens one when
     none is open; deeper headings are skipped. Inside a section a bullet (``-``, ``*``,
     ``+``) or numbered line starts an item and other non-blank lines extend the last
-    item. Each line is read once, so the cost is linear in the body (plus the item
+    item, or start the first one. Each line is read once, so the cost is linear in the body (plus the item
     copies of the array appends).
     """
     init = F.struct(*[
@@ -105,10 +105,10 @@ def section_items_fold(info: Column, patterns: list[str]) -> Column:
             opens = ~stays & x["htext"].rlike(pattern)
             new_inside = F.when(is_heading, stays | opens).otherwise(inside)
             new_level = F.when(is_heading & opens, x["level"]).otherwise(level)
-            text_line = ~is_heading & inside & (x["t"] != "")
+            text_line = ~is_heading & inside & (x["t"] != "") & ~x["t"].startswith("#")
             new_items = (
-                F.when(text_line & is_start, _append(items, strip_ws(F.regexp_replace(x["t"], _ITEM_MARKER, ""))))
-                .when(text_line & (F.size(items) > 0), _extend_last(items, x["t"]))
+                F.when(text_line & (is_start | (F.size(items) == 0)), _append(items, strip_ws(F.regexp_replace(x["t"], _ITEM_MARKER, ""))))
+                .when(text_line, _extend_last(items, x["t"]))
                 .otherwise(items)
             )
             fields += [new_inside.alias(f"in{i}"), new_level.alias(f"lv{i}"), new_items.alias(f"it{i}")]

@@ -33,13 +33,12 @@ def markdown_lines(df: DataFrame, order: list[Column]) -> DataFrame:
 
 def csv_lines(df: DataFrame, order: list[Column], bom: bool = True) -> DataFrame:
     """(line_no, line) of a CSV rendering: every field quoted, quotes doubled, nulls
-    empty, the header first (prefixed with a UTF-8 byte-order mark when ``bom``)."""
+    as an empty pair of quotes, the header first (prefixed with a UTF-8 byte-order mark when ``bom``)."""
     cols = df.columns
 
     def quote(c: Column) -> Column:
-        return F.when(c.isNull(), F.lit("")).otherwise(
-            F.concat(F.lit('"'), F.regexp_replace(c.cast("string"), '"', '""'), F.lit('"'))
-        )
+        text = F.coalesce(c.cast("string"), F.lit(""))
+        return F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
 
     header = ",".join('"' + c.replace('"', '""') + '"' for c in cols)
     body = global_position(df, order, name="_p").select(
@@ -47,8 +46,3 @@ def csv_lines(df: DataFrame, order: list[Column], bom: bool = True) -> DataFrame
     )
     top = df.sparkSession.createDataFrame([(1, ("\ufeff" if bom else "") + header)], "line_no int, line string")
     return top.unionByName(body)
-
-
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write (line_no, line) as one UTF-8 text file in line order."""
-    lines.orderBy("line_no").select("line").coalesce(1).write.mode("errorifexists").text(path)

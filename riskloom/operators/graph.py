@@ -25,6 +25,7 @@ def shortest_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int | Non
     """
     spark = seeds.sparkSession
     checkpoint_dir(spark)
+    edges = edges.select("src", "dst").distinct().checkpoint(eager=True)  # read in every round
     reached = seeds.select("node").distinct().withColumn("depth", F.lit(0)).checkpoint(eager=True)
     frontier = reached
     depth = 0
@@ -32,7 +33,7 @@ def shortest_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int | Non
         depth += 1
         step = (
             frontier.select(F.col("node").alias("dst"))
-            .join(edges.select("src", "dst"), "dst")
+            .join(edges, "dst")
             .select(F.col("src").alias("node"))
             .distinct()
             .join(reached.select("node"), "node", "left_anti")

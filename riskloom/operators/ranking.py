@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from riskloom.session import checkpoint_dir
+
 
 def top_k(df: DataFrame, group_cols: list[str], order_cols: list[Column], k: int, buckets: int = 16,
           rank_name: str = "position") -> DataFrame:
@@ -36,10 +38,11 @@ def top_k(df: DataFrame, group_cols: list[str], order_cols: list[Column], k: int
 
 def global_position(df: DataFrame, order_cols: list[Column], name: str = "position") -> DataFrame:
     """``df`` with ``name`` = 1..n following ``order_cols`` (which must be a total order)."""
-    # An explicit partition count keeps adaptive execution from coalescing this shuffle,
-    # so every reader of it sees the same partition numbers.
+    # Range bounds come from a random sample, so two runs of this shuffle would place rows
+    # differently. The rows are stored with their partition number, and both readers use that.
+    checkpoint_dir(df.sparkSession)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

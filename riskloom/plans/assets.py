@@ -155,12 +155,12 @@ def alert_matches(assets: DataFrame, cve_rows: DataFrame) -> DataFrame:
 def _bounded_join(values: DataFrame, group: str, value: str, limit_chars: int) -> DataFrame:
     """(group, joined): distinct values ascending joined with ', ', cut to ``limit_chars``.
 
-    Every value takes at least three characters with its separator, so only the
-    smallest ``limit_chars // 3 + 1`` values per group can reach the cut; the rest are
+    All but one value take at least three characters with their separator (one may be empty), so
+    only the smallest ``limit_chars // 3 + 2`` values per group can reach the cut; the rest are
     dropped before collecting.
     """
     d = values.select(group, value).filter(F.col(value).isNotNull()).distinct()
-    keep = top_k(d, [group], [F.col(value)], limit_chars // 3 + 1, rank_name="_r")
+    keep = top_k(d, [group], [F.col(value)], limit_chars // 3 + 2, rank_name="_r")
     agg = keep.groupBy(group).agg(F.array_sort(F.collect_list(value)).alias("_vals"))
     return agg.select(group, F.substring(F.array_join("_vals", ", "), 1, limit_chars).alias(value))
 

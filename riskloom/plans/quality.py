@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 class DataQualityError(Exception):
     """Raised when a suite has failing checks and the caller asked to fail."""
 
-    def __init__(self, suite: str, failures: list[tuple]):
+    def __init__(self, suite: str, failures: list[tuple], count: int):
         self.suite = suite
         self.failures = failures
-        super().__init__(f"{suite}: {len(failures)} failing checks, e.g. {failures[:5]}")
+        self.count = count
+        super().__init__(f"{suite}: {count} failing checks, e.g. {failures[:5]}")
 
 
 @dataclass(frozen=True)
@@ -139,10 +140,11 @@ def summary(results: dict[str, DataFrame]) -> DataFrame:
 
 
 def assert_suite(suite: str, results: DataFrame) -> None:
-    """Raise ``DataQualityError`` when any check failed (one small action)."""
-    failing = results.filter(~F.col("success")).limit(20).collect()
-    if failing:
-        raise DataQualityError(suite, [tuple(r) for r in failing])
+    """Raise ``DataQualityError`` when any check failed, with their number and a few of them."""
+    failing = results.filter(~F.col("success"))
+    count = failing.count()
+    if count:
+        raise DataQualityError(suite, [tuple(r) for r in failing.limit(20).collect()], count)
 
 
 def duplicate_samples(table: DataFrame, keys: list[str], n: int = 5) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions import payloads as P
-from riskloom.sources.tables import INPUT_SCHEMAS
+from riskloom.sources.tables import INPUT_SCHEMAS, path_exists
 
 _LANDING_FIELDS = T.StructType([
     T.StructField("tag_name", T.StringType()), T.StructField("version", T.StringType()),
@@ -88,10 +88,9 @@ _EOL_ENTRY = "struct<latest_eol_version:string,eol_date:string,eos_date:string,n
 def eol_reference(spark: SparkSession, path: str) -> DataFrame:
     """eol_entries rows from JSON files shaped ``{"tools": {tool: {...}}}``; a missing
     folder gives an empty table."""
-    try:
-        docs = spark.read.option("wholetext", True).text(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], INPUT_SCHEMAS["eol_entries"])
+    docs = spark.read.option("wholetext", True).text(path)
     tools = F.from_json("value", f"tools map<string,{_EOL_ENTRY}>")["tools"]
     return docs.select(F.explode(tools).alias("tool_name", "e")).select(
         "tool_name", "e.latest_eol_version", "e.eol_date", "e.eos_date", "e.notes"

@@ -7,7 +7,6 @@ not received a feed yet still answers every query, with empty or zero results).
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -71,9 +70,8 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file system that Spark reads ``path`` from has it; other errors are raised."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -84,6 +82,6 @@ def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one landed input table with its declared schema (empty when absent)."""
     schema = INPUT_SCHEMAS[name]
     path = table_path(base, name)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

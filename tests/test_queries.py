@@ -57,7 +57,7 @@ class World:
                 f = c["fixed_in_version"]
                 if f == lv:
                     fixes_latest = True
-                if f is None or f == "" or M.cmp_version(f, lv) > 0:
+                if f is None or f == "" or M.version_key(f) > M.version_key(lv):
                     crit += c["severity"] == "Critical"
                     high += c["severity"] == "High"
             eol, eos = self.eol.get(t, (None, None))
@@ -315,15 +315,8 @@ def test_breaking_recent_and_detail(spark, world):
 
     ranked = sorted(br, key=lambda k: (order_key(k), ))
     # version order descending inside equal (date, tool)
-    from functools import cmp_to_key
-
-    def cmp(a, b):
-        ka, kb = order_key(a), order_key(b)
-        if ka != kb:
-            return -1 if ka < kb else 1
-        return -M.cmp_total(a[1], b[1])
-
-    ranked = sorted(br, key=cmp_to_key(cmp))
+    newest = sorted(br, key=lambda k: (M.version_key(k[1]), k[1]), reverse=True)
+    ranked = sorted(newest, key=order_key)
     g = {k: i for i, k in enumerate(ranked, 1)}
     per_tool = defaultdict(list)
     for k in ranked:

@@ -71,3 +71,13 @@ def test_sort_and_paging(spark):
     assert [r.n for r in sorted_by(df, "n", descending=True).orderBy("position").collect()] == [3, 2, 1, None]
     m = page_meta(df, 3, 1).first()
     assert (m.total, m.pages, m.has_next, m.has_prev) == (4, 2, True, False)
+
+
+def test_plain_and_schemed_paths(spark, smoke_dir):
+    from riskloom.sources.tables import read_input
+
+    count = read_input(spark, smoke_dir, "release_landing").count()
+    assert count > 0
+    assert read_input(spark, f"file:{smoke_dir}", "release_landing").count() == count
+    assert read_input(spark, f"file://{smoke_dir}", "release_landing").count() == count
+    assert read_input(spark, f"{smoke_dir}/absent", "release_landing").count() == 0
