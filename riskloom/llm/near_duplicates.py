@@ -10,8 +10,9 @@ indexed, in two steps:
    longer one is read more often but asks for more shared n-grams before a pair is verified.
 
 Candidates are verified on whole sets. Large groups of near copies are first tied to one
-member for each n-gram; after that only pairs from different components are looked for, so no
-group is expanded into all its pairs and no link between components is missed.
+member for each n-gram, their pivot. Pairs that this leaves in different components are found by
+what they have in common beyond the pivot, so no group is expanded into all its pairs and no link
+between components is missed.
 """
 
 from __future__ import annotations
@@ -166,27 +167,103 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(check, f"a {node}, b {node}")
 
 
+def differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The n-grams that only one of a class and its pivot has, with how ``often`` that is so in the pivot's group."""
+    both = members.join(sets, "node").join(sets.select(F.col("node").alias("pivot"), F.col("grams").alias("pivot_grams")), "pivot")
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column(0), batch.column(1), strict=True)
+            found = [np.setxor1d(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), True) for a, b in pairs]
+            grams = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], grams], names=["pivot", "node", "component", "grams"])
+
+    node = "struct<n: bigint, signature: bigint>"
+    found = both.select("grams", "pivot_grams", "pivot", "node", "component").mapInArrow(compare, f"pivot {node}, node {node}, component {node}, grams array<long>")
+    rows = found.select("pivot", "node", "component", F.explode_outer("grams").alias("gram")).checkpoint()
+    often = rows.groupBy("pivot", "gram").agg(F.count("*").alias("often"))
+    differ = F.collect_list(F.when(F.col("gram").isNotNull(), F.struct("often", "gram")))
+    return rows.join(often, ["pivot", "gram"], "left").groupBy("pivot", "node", "component").agg(differ.alias("differ"), F.sum("often").alias("sum"))
+
+
+def difference_prefixes(differing: DataFrame, percent: int) -> DataFrame:
+    """An index entry for each of the rarest differences of a class from the centre of its pivot's group.
+
+    The centre is the member with the fewest differences from all others. Classes that are similar
+    to each other, but not both to the centre, differ from it alike in a number of n-grams, so a
+    prefix of the differences is enough. ``few`` marks the one that meets classes with as many
+    differences or more, ``many`` the one for those with as many or fewer. Every class ``similar`` to
+    the centre has an entry ``at`` 0.
+    """
+    members = differing.groupBy("pivot").agg(F.count("*").alias("members"))
+    apart = F.col("members") * F.size("differ") - 2 * F.coalesce("sum", F.lit(0))
+    centres = differing.join(members, "pivot").groupBy("pivot", "members").agg(F.min_by(F.struct("node", "differ"), F.struct(apart, "node")).alias("centre"))
+    both = differing.join(centres, "pivot").filter("node != centre.node")
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[str, list] = {name: [np.zeros(0, kind)] for name, kind in (("gram", np.int64), ("at", np.int64), ("few", bool), ("many", bool), ("differ", np.int64), ("similar", bool))}
+            rows, lists = [np.zeros(0, np.int64)], []
+            for column in (batch.column("own"), batch.column("other")):
+                lists.append((np.r_[0, np.cumsum(column.value_lengths())], *(c.to_numpy() for c in column.flatten().flatten())))
+            sizes = zip(*(batch.column(c).to_pylist() for c in ("n", "m", "members")), strict=True)
+            for row, (n, m, members) in enumerate(sizes):
+                (often, grams), (centre_often, centre) = ((o[b[row] : b[row + 1]], g[b[row] : b[row + 1]]) for b, o, g in lists)
+                own, only = ~np.isin(grams, centre), ~np.isin(centre, grams)
+                often, grams = np.r_[often[own], members - centre_often[only]], np.r_[grams[own], centre[only]]
+                grams, differ = grams[np.lexsort((grams, often))], len(grams)
+                similar = differ * (100 + percent) <= (n + m) * (100 - percent)
+                # what a similar class of each possible size differs by from this one, at most, and from the centre, at least
+                others = np.arange(_least_overlap(n, percent), n * 100 // percent + 1)
+                most, least = (n + others) * (100 - percent) // (100 + percent), np.abs(others - m)
+                if similar:
+                    least = np.maximum(least, (others + m) * (100 - percent) // (100 + percent) + 1)
+                prefix = lambda other: differ + 1 - int(np.maximum((differ + other - most + 1) // 2, 1).min())
+                few, many = prefix(np.maximum(least, differ)), prefix(np.maximum(least, differ - most))
+                at = np.arange(min(differ, max(few, many, int(similar))))
+                rows.append(np.full(len(at), row))
+                for name, value in (("gram", grams[: len(at)]), ("at", at), ("few", at < few), ("many", at < many), ("differ", np.full(len(at), differ)), ("similar", np.full(len(at), similar))):
+                    found[name].append(value)
+            ids = batch.select(["pivot", "centre", "node", "component"]).take(pa.array(np.concatenate(rows)))
+            yield pa.RecordBatch.from_arrays([*ids.columns, *(pa.array(np.concatenate(v)) for v in found.values())], names=[*ids.schema.names, *found])
+
+    node = "struct<n: bigint, signature: bigint>"
+    schema = f"pivot {node}, centre {node}, node {node}, component {node}, gram long, at long, few boolean, many boolean, differ long, similar boolean"
+    columns = ["pivot", F.col("centre.node").alias("centre"), "node", "component", "members", F.col("node.n").alias("n"), F.col("centre.node.n").alias("m")]
+    return both.select(*columns, F.col("differ").alias("own"), F.col("centre.differ").alias("other")).mapInArrow(cut, schema)
+
+
+def differing_alike(found: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes from different components that may be similar by their ``difference_prefixes``."""
+    a, b = (found.filter(role).select("pivot", "gram", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "at", "differ", "similar"))) for role, side in (("few", "a"), ("many", "b")))
+    sizes = F.col("a_node.n") + F.col("b_node.n")
+    alike = F.ceil((F.col("a_differ") + F.col("b_differ") - F.floor(sizes * (100 - percent) / (100 + percent))) / 2)
+    near = (F.col("a_node.n") * 100 >= F.col("b_node.n") * percent) & (F.col("b_node.n") * 100 >= F.col("a_node.n") * percent)
+    first = (F.col("a_at") <= F.col("a_differ") - alike) & (F.col("b_at") <= F.col("b_differ") - alike)
+    on = (a["pivot"] == b["pivot"]) & (a["gram"] == b["gram"]) & near & first
+    on &= (F.col("a_differ") <= F.col("b_differ")) & (F.col("a_component") != F.col("b_component")) & ~(F.col("a_similar") & F.col("b_similar"))
+    return a.join(b, on).select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
+
+
 def class_components(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     """Component of every class that is similar to another one."""
     entries = second_prefixes(first_prefixes(docs, text, size, percent), percent).checkpoint()
     sets = class_sets(docs, entries.select("node").distinct(), text, size).checkpoint()
-    similar_size = lambda a, b: (F.col(f"{a}.n") * 100 >= F.col(f"{b}.n") * percent) & (F.col(f"{b}.n") * 100 >= F.col(f"{a}.n") * percent)
-    agreeing = lambda found: found.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("needed").alias("needed")).filter("shared >= needed").select("a", "b")
-
-    # every class with the most copied one for each n-gram: no more pairs than index entries
-    tied = entries.join(entries.groupBy("gram").agg(F.max(F.struct("core", "node", "needed")).alias("end")), "gram")
-    tied = tied.select(F.col("node").alias("a"), F.col("end.node").alias("b"), F.least("needed", "end.needed").alias("needed"))
-    links = verified(agreeing(tied.filter((F.col("a") != F.col("b")) & similar_size("a", "b"))), sets, percent).checkpoint()
-
-    # all other pairs: one side isn't in the n-gram's commonest component, the other is in another component
-    grouped = entries.join(connected(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    common = grouped.groupBy("gram", "component").count().groupBy("gram").agg(F.max_by("component", F.struct("count", "component")).alias("common"), F.count("*").alias("components"))
-    grouped = grouped.join(common.filter("components > 1"), "gram").select("gram", "node", "needed", "component", (F.col("component") == F.col("common")).alias("main"))
-    grouped = grouped.checkpoint()
-    others = grouped.filter("not main").select("gram", F.col("node").alias("a"), F.col("needed").alias("a_needed"), F.col("component").alias("a_component"))
-    across = others.join(grouped.withColumnRenamed("node", "b"), "gram").filter((F.col("component") != F.col("a_component")) & (F.col("main") | (F.col("a") < F.col("b"))) & similar_size("a", "b"))
-    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("needed", "a_needed").alias("needed"))
-    return connected(links.unionByName(verified(agreeing(across), sets, percent)))
+    similar_size = (F.col("a.n") * 100 >= F.col("b.n") * percent) & (F.col("b.n") * 100 >= F.col("a.n") * percent)
+
+    # every class with the most copied one for each n-gram, the pivot: no more pairs than index entries
+    pivots = entries.groupBy("gram").agg(F.max(F.struct("core", "node", "needed")).alias("pivot"))
+    tied = entries.join(pivots, "gram").select(F.col("node").alias("a"), F.col("pivot.node").alias("b"), F.least("needed", "pivot.needed").alias("needed"))
+    tied = tied.filter((F.col("a") != F.col("b")) & similar_size).groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("needed").alias("needed"))
+    links = verified(tied.filter("shared >= needed").select("a", "b"), sets, percent).checkpoint()
+
+    # pairs from different components that share an n-gram: compared by how they differ from the centre of its pivot's group
+    grouped = entries.join(connected(links), "node", "left").select("gram", "node", F.coalesce("component", "node").alias("component"))
+    several = grouped.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("gram")
+    members = grouped.join(several, "gram").join(pivots.select("gram", F.col("pivot.node").alias("pivot")), "gram")
+    found = difference_prefixes(differences(members.select("node", "component", "pivot").distinct(), sets), percent).checkpoint()
+    to_centres = found.filter("similar and at = 0").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+    return connected(links.unionByName(to_centres).unionByName(verified(differing_alike(found, percent), sets, percent)))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
