@@ -30,19 +30,21 @@ class Check:
     name: str
     unexpected: Column | None = None   # rows failing the check (null for schema checks)
     require_any: Column | None = None  # the check fails when no row satisfies this
+    mostly: float = 1.0                # least share of the rows with a value that must pass
+    counted: Column | None = None      # rows with a value (all rows when absent)
 
 
 def exists(col: str) -> Check:
     return Check(f"exists:{col}")
 
 
-def not_null(col: str) -> Check:
-    return Check(f"not_null:{col}", F.col(col).isNull())
+def not_null(col: str, mostly: float = 1.0) -> Check:
+    return Check(f"not_null:{col}", F.col(col).isNull(), mostly=mostly)
 
 
-def regex(col: str, pattern: str, require_non_null: bool) -> Check:
+def regex(col: str, pattern: str, require_non_null: bool, mostly: float = 1.0) -> Check:
     return Check(f"regex:{col}", F.col(col).isNotNull() & ~F.col(col).rlike(pattern),
-                 F.col(col).isNotNull() if require_non_null else None)
+                 F.col(col).isNotNull() if require_non_null else None, mostly, F.col(col).isNotNull())
 
 
 def length_between(col: str, lo: int, hi: int) -> Check:
@@ -65,6 +67,8 @@ def run_suite(table: DataFrame, checks: list[Check], unique_key: list[str] | Non
         if c.name.startswith("exists:"):
             continue
         aggs.append(F.count_if(c.unexpected).alias(f"u{i}"))
+        if c.mostly < 1:
+            aggs.append(F.count_if(F.lit(True) if c.counted is None else c.counted).alias(f"n{i}"))
         if c.require_any is not None:
             aggs.append(F.count_if(c.require_any).alias(f"a{i}"))
     per_tool = table.groupBy("tool_name").agg(F.count(F.lit(1)).alias("_rows"), *aggs)
@@ -81,7 +85,7 @@ def run_suite(table: DataFrame, checks: list[Check], unique_key: list[str] | Non
             entries.append(F.struct(F.lit(c.name).alias("check"), F.lit(col in table.columns).alias("success"), F.lit(0).cast("bigint").alias("unexpected")))
             continue
         unexpected = F.col(f"u{i}").cast("bigint")
-        ok = unexpected == 0
+        ok = unexpected == 0 if c.mostly == 1 else F.col(f"n{i}") - unexpected >= F.col(f"n{i}") * c.mostly
         if c.require_any is not None:
             ok = ok & (F.col(f"a{i}") > 0)
         entries.append(F.struct(F.lit(c.name).alias("check"), ok.alias("success"), unexpected.alias("unexpected")))

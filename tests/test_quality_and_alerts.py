@@ -32,6 +32,17 @@ def test_release_suite_checks(spark):
     assert pct == round(100 * passed / total + 1e-9, 1)
 
 
+def test_share_of_rows_that_must_pass(spark):
+    rows = [("a", v) for v in ("1", "2", "3", "x", None)] + [("b", "1"), ("b", "x"), ("b", None), ("c", None)]
+    df = spark.createDataFrame(rows, "tool_name string, version string")
+    checks = [Q.not_null("version", 0.8), Q.regex("version", "^[0-9]+$", False, 0.75)]
+    res = {(r.tool_name, r.check.split(":")[0]): (r.success, r.unexpected) for r in Q.run_suite(df, checks).collect()}
+    assert res == {
+        ("a", "not_null"): (True, 1), ("a", "regex"): (True, 1), ("b", "not_null"): (False, 1), ("b", "regex"): (False, 1),
+        ("c", "not_null"): (False, 1), ("c", "regex"): (True, 0),
+    }
+
+
 def test_cve_suite_empty_table_passes(spark):
     empty = spark.createDataFrame([], "cve_id string, tool_name string, affected_versions array<string>, cvss_score double, severity string")
     assert Q.cve_suite(empty).count() == 0
