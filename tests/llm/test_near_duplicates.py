@@ -53,6 +53,23 @@ def test_edited_copies(spark):
         assert found(near_duplicates(rows, size, percent)) == want
 
 
+def test_copies_that_are_similar_only_to_each_other(spark):
+    draw = random.Random(5)
+    word = lambda: draw.choice("abcdefghij") + draw.choice("klmnop") + draw.choice("qrstuv")
+    base = [word() for _ in range(150)]
+    texts = [base]
+    for _ in range(60):
+        copy = list(base)
+        for _ in range(draw.randint(3, 10)):
+            copy[draw.randrange(len(copy))] = word()
+        start = draw.randrange(len(copy))
+        texts += [copy, copy[:start] + [word()] + copy[start + draw.randint(0, 12) :]]
+    docs = {i: " ".join(t) for i, t in enumerate(texts)}
+    want = brute(docs, 4, 85)
+    assert 10 < len({c for _, c in want.values()}) < 100
+    assert found(near_duplicates(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), 4, 85)) == want
+
+
 def test_table(spark, smoke_dir, documents):
     assert found(document_groups(spark, smoke_dir)) == brute(documents, 4, 85)
 
