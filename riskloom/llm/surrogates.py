@@ -2,7 +2,7 @@
 
 Addresses, phone, card and account numbers, network addresses, secrets and titled names are
 found by pattern. A keyed cipher turns each into a value of the same format: digits stay
-digits, vowels vowels, letters keep case and script, and a name keeps its title and last
+digits, a leading zero a zero, vowels vowels, letters keep case and script, and a name keeps its title and last
 letter, which carry the gender. The cipher is a permutation of all values of one format, so
 distinct people stay distinct and one person stays one, in every document and without a
 shared table. A check over the corpus finds surrogates that are someone's real data there;
@@ -17,9 +17,20 @@ from pyspark.sql import functions as F
 TITLES = "Mr|Mrs|Ms|Miss|Mister|Herr|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Señorita|Sr|Sra|Srta|Don|Doña|Господин|Госпожа"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAME = r"\p{Lu}[\p{L}'’-]+"
+#: Phone numbers with a country code, then as they are written within a country.
+_PHONES = [
+    r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    r"(?:\+|00(?=[1-9]))(?=(?:[ .()/-]{0,3}\d){7})\d{1,3}(?: ?\(0\))?[ ./-]?\(?\d{1,5}\)?(?:[ ./-]?\d{2,4}){2,5}(?:-\d)?(?!\d)",
+    r"(?<![\p{N}][.,:/-]|\p{L}-)(?:" + "|".join([
+        r"(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}",  # (555) 010-1234
+        r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8,10})",  # 01 42 68 53 00
+        r"\(?0[1-9]\d{1,4}\)?(?: ?[/-] ?| )(?=(?:[ -]?\d){5})(?:\d{5,9}|\d{2,4}(?:[ -]\d{2,4}){1,3})(?:-\d{1,4})?",  # 030 1234567
+        r"[6-9](?:\d\d(?:[ -]\d\d){3}|\d\d(?:[ -]\d{3}){2}(?![.,]\d| \d{3}(?!\d))|\d \d{3} \d\d ?\d\d|\d{8})",  # 612 34 56 78
+    ]) + r")(?![\p{L}\p{N}])",
+]
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    "phone": "|".join(_PHONES),
     "network": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "secret": r"(?=[0-9]*[a-fA-F])[0-9a-fA-F]{32,}(?![\p{L}\p{N}])",
     "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
@@ -35,6 +46,9 @@ ALPHABETS = [
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóú", "àèìòù", "âêîôû", "äöü", "ÁÉÍÓÚ", "ÀÈÌÒÙ", "ÂÊÎÔÛ", "ÄÖÜ",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 ]
+#: Signs that stand for the first digits of a number while it is enciphered, so that 0 stays 0 there and no other digit becomes 0.
+FIRST_DIGITS = "".join(map(chr, range(0xE000, 0xE00A)))
+ALPHABETS.append(FIRST_DIGITS[1:])
 HEX_ALPHABETS = ["0123456789", "abcdef", "ABCDEF"]
 
 
@@ -82,10 +96,12 @@ def surrogate(value: Column, secret: str) -> Column:
     front = F.regexp_extract(value, r"^(?:\+\d{1,3}(?!\d)|[A-Z]{2}(?=\d))?", 0)
     back = F.regexp_extract(value, r"(?:(?<=@.{1,255})\.\p{L}+)?$", 0)
     body = F.substring(value, F.length(front) + 1, F.length(value) - F.length(front) - F.length(back))
+    first = F.regexp_extract(body, r"^[ ./(-]*\d{0,2}", 0)
+    body = F.concat(F.translate(first, "0123456789", FIRST_DIGITS), F.substring(body, F.length(first) + 1, F.length(body)))
     return (
         F.when(kind("network"), F.array_join(F.reverse(_shifted(F.reverse(octets), f"{secret} back", _octet)), "."))
         .when(kind("secret"), _cipher(value, secret, HEX_ALPHABETS))
-        .when(value.rlike(r"[\d@]"), F.concat(front, _cipher(body, secret), back))
+        .when(value.rlike(r"[\d@]"), F.concat(front, F.translate(_cipher(body, secret), FIRST_DIGITS, "0123456789"), back))
         .otherwise(F.concat(title, names))
     )
 
