@@ -286,10 +286,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without near duplicates: of each group the one with the least key stays.
 
-    Of rows that repeat both key and text one stays; a row with a null key always stays.
+    A key may stand on several rows with different texts: each is a document of its own, so a text
+    stays although another one with its key goes. Of rows that repeat both key and text one stays;
+    a row with a null key always stays.
     """
-    gone = near_duplicates(docs, size, percent, key, text).filter(F.col("component_id") != F.col(key)).select(key).distinct()
-    left = docs.join(gone, key, "left_anti").withColumn("_mark", F.xxhash64(text))
+    row = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("mark")))
+    rows = near_duplicates(docs.select(row.alias("_row"), F.col(text).alias("_text")), size, percent, "_row", "_text")
+    gone = rows.filter(F.col("component_id") != F.col("_row")).select(F.col("_row.key").alias(key), F.col("_row.mark").alias("_mark")).distinct()
+    left = docs.withColumn("_mark", F.xxhash64(text)).join(gone, [key, "_mark"], "left_anti")
     return left.dropDuplicates([key, "_mark"]).select(docs.columns)
 
 

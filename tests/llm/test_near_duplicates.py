@@ -3,7 +3,7 @@
 import random
 import re
 
-from riskloom.llm.near_duplicates import document_groups, near_duplicates
+from riskloom.llm.near_duplicates import document_groups, keep_one_of_each, near_duplicates
 
 
 def brute(docs, size, percent):
@@ -76,3 +76,11 @@ def test_table(spark, smoke_dir, documents):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_key_on_several_texts(spark):
+    a, b = "one two three four five six seven", "a text of its own that nobody else has"
+    rows = [(3, a), (5, a), (5, b), (5, b), (7, b.upper()), (8, "Two versions of one text"), (8, "two versions of one text"), (None, a), (9, None), (9, "")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r.doc_id or 0, (r.text or "").lower()) for r in kept)
+    assert found == [(0, a), (3, a), (5, b), (8, "two versions of one text"), (9, ""), (9, "")]
