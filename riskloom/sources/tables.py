@@ -63,6 +63,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("tool_name", S), T.StructField("from_version", S), T.StructField("to_version", S),
         T.StructField("old_license", S), T.StructField("new_license", S), T.StructField("changed_at", T.DateType()),
     ]),
+    "config_overrides": T.StructType([T.StructField("tool_name", S), T.StructField("body_json", S)]),
 }
 
 
