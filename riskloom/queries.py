@@ -523,4 +523,4 @@ def stream_critical_alerts(spark, base):
 def tracker_latest_released(spark, base):
     from riskloom.plans.tracker import latest_released
 
-    return latest_released(Lake(spark, base).release_build.normalized)
+    return latest_released(Lake(spark, base).table("tracker_versions"))

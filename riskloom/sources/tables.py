@@ -64,6 +64,13 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("old_license", S), T.StructField("new_license", S), T.StructField("changed_at", T.DateType()),
     ]),
     "config_overrides": T.StructType([T.StructField("tool_name", S), T.StructField("body_json", S)]),
+    "tracker_versions": T.StructType([
+        T.StructField("fetch_id", T.LongType()), T.StructField("project_key", S), T.StructField("tool_name", S),
+        T.StructField("fetched_at", TS), T.StructField("versions", T.ArrayType(T.StructType([
+            T.StructField("name", S), T.StructField("released", T.BooleanType()),
+            T.StructField("archived", T.BooleanType()), T.StructField("release_date", S),
+        ]))),
+    ]),
 }
 
 
