@@ -4,6 +4,7 @@ A syncmer is a run of ``RUN`` words of which the least word pair, by hash, is th
 the last one. Whether a run is chosen depends on nothing outside it, so equal passages give
 equal anchors in any document. A fingerprint keeps the ``ANCHORS`` anchors with the least
 hashes and where they stand; two texts are alike as far as their anchors agree in place.
+Short texts have too few runs of words, so runs of characters are chosen by the same rule.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 RUN = 5  # words of a syncmer; its inner pieces are the four pairs of neighbours
 ANCHORS = 64
+FEW = 8  # anchors of words below which a text has those of its characters, too
+LONG = 40  # characters of the longest word that counts as one
 SHIFT = 2_000  # words by which an anchor may have moved and still agree
 PLACE_BITS = 24  # low bits of an anchor hold its place, the others its hash
 
@@ -20,23 +23,37 @@ PLACE_BITS = 24  # low bits of an anchor hold its place, the others its hash
 def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add the column ``name``, the anchors of ``text`` in ascending order.
 
-    A text of fewer than ``RUN`` words, or without a syncmer, has one anchor for all its words;
-    null, empty and blank texts have none.
+    Words of more than ``LONG`` characters, as in scripts without spaces, count as a word a character.
+    A text with fewer than ``FEW`` anchors of words has those of its characters, too, which come after
+    them in order. Only null, empty and blank texts have none.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[ \t\r\n]+"), lambda w: w != "")
-    docs = docs.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
-    docs = docs.withColumn("_pairs", F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1))))
+    docs = docs.withColumn("_words", words)
+    cut = F.flatten(F.transform("_words", lambda w: F.when(F.length(w) > LONG, F.split(w, "")).otherwise(F.array(w))))
+    docs = docs.withColumn("_units", F.when(F.exists("_words", lambda w: F.length(w) > LONG), cut).otherwise(F.col("_words")))
+    docs = _with_syncmers(docs, "_of_words", lambda hashed: F.bitwise_not(F.shiftrightunsigned(hashed, 1)))
+    # the blanks in front give the first characters runs of their own, so that the shortest texts have anchors
+    characters = F.concat(F.array_repeat(F.lit(""), RUN - 1), F.split(F.array_join("_words", " "), ""))
+    few = (F.size("_of_words") < FEW) & (F.size("_words") > 0)
+    docs = docs.withColumn("_units", F.when(few, characters).otherwise(F.array().cast("array<string>")))
+    docs = _with_syncmers(docs, "_of_characters", lambda hashed: F.shiftrightunsigned(hashed, 1))
+    return docs.withColumn(name, F.slice(F.concat("_of_words", "_of_characters"), 1, ANCHORS)).drop("_words", "_units", "_of_words", "_of_characters")
+
+
+def _with_syncmers(docs: DataFrame, name: str, ranked) -> DataFrame:
+    """Add the least anchors of ``_units``; ``ranked`` gives their hashes the sign of their kind."""
+    docs = docs.withColumn("_hashes", F.transform("_units", lambda w: F.xxhash64(w)))
+    docs = docs.withColumn("_pairs", F.transform("_hashes", lambda w, i: F.xxhash64(w, F.get("_hashes", i + 1))))
     pair = lambda i: F.get("_pairs", i)
-    last = F.size("_words") - RUN
+    last = F.size("_hashes") - RUN
 
     def anchor(first: Column, i: Column) -> Column:
         closed = F.least(first, pair(i + 3)) <= F.least(pair(i + 1), pair(i + 2))
-        return F.when((i <= last) & closed, _placed(F.xxhash64(first, pair(i + 2), pair(i + 3)), i))
+        return F.when((i <= last) & closed, _placed(ranked(F.xxhash64(first, pair(i + 2), pair(i + 3))), i))
 
     docs = docs.withColumn("_found", F.sort_array(F.array_compact(F.transform("_pairs", anchor))))
     once = F.filter("_found", lambda a, i: (i == 0) | (_hash(a) != _hash(F.get("_found", i - 1))))
-    whole = F.when(F.size("_words") > 0, F.array(_placed(F.xxhash64("_words"), F.lit(0)))).otherwise(F.array().cast("array<bigint>"))
-    return docs.withColumn(name, F.when(F.size("_found") > 0, F.slice(once, 1, ANCHORS)).otherwise(whole)).drop("_words", "_pairs", "_found")
+    return docs.withColumn(name, F.slice(once, 1, ANCHORS)).drop("_hashes", "_pairs", "_found")
 
 
 def _placed(hashed: Column, place: Column) -> Column:
@@ -55,8 +72,12 @@ def shown(anchors: str) -> Column:
 
 def with_likeness(docs: DataFrame, left: str, right: str, name: str) -> DataFrame:
     """Add how alike two fingerprints are: the share of their least anchors that both have, in about
-    the same place. 1 for equal fingerprints, empty ones too; 0 where only one is empty."""
-    docs = docs.withColumn("_left", F.transform(left, _hash)).withColumn("_right", F.transform(right, _hash))
+    the same place. 1 for equal fingerprints, empty ones too; 0 where only one is empty.
+
+    Anchors of characters count only where no text has enough of words."""
+    words_only = lambda anchors: F.coalesce(F.get(anchors, F.size(anchors) - 1) < 0, F.lit(False))
+    hashes = lambda own, other: F.transform(F.when(words_only(other), F.filter(own, lambda a: a < 0)).otherwise(F.col(own)), _hash)
+    docs = docs.withColumn("_left", hashes(left, right)).withColumn("_right", hashes(right, left))
     docs = docs.withColumn("_least", F.slice(F.sort_array(F.array_union("_left", "_right")), 1, ANCHORS))
     place = lambda anchors, hashes, h: F.get(anchors, (F.array_position(hashes, h) - 1).cast("int")).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
     shared = F.filter(

@@ -49,3 +49,17 @@ def test_anchors_are_context_free(spark):
     assert all(len(f) <= ANCHORS for f in found.values())
     assert found[1] <= found[2] or len(found[2]) == ANCHORS
     assert found[1] <= found[3]
+
+
+def test_short_and_unspaced_texts(spark):
+    """The edited copy keeps two thirds of the text, so it must be more like it than the next text is."""
+    draw = random.Random(2)
+    word = lambda: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(draw.randint(3, 9)))
+    short = [" ".join(word() for _ in range(n)) for n in range(1, 31) for _ in range(4)]
+    unspaced = ["".join(chr(draw.randrange(0x4E00, 0x5E00)) for _ in range(n)) for n in (4, 9, 30, 300, 3000)]
+    mixed = [" ".join(word() for _ in range(600)), "".join(word() for _ in range(600)), " ".join(word() for _ in range(600))]
+    texts = dict(enumerate(short + unspaced + mixed))
+    rows = compare_with_edits(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    check_edits(rows, texts)
+    assert not [(texts[r.doc_id][:50], r.near_edited) for r in rows if r.near_edited <= r.near_next]
+    assert sum(r.near_edited for r in rows) > 0.35 * len(rows)
