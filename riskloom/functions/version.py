@@ -4,7 +4,8 @@ A version string is turned into an orderable struct key whose natural Spark orde
 SemVer 2.0 precedence, so ``orderBy``, ``max_by``, window ordering and ``<``/``<=``
 comparisons all work without a Python UDF:
 
-    struct(major bigint, minor bigint, patch bigint, is_release boolean,
+    struct(major bigint, major_digits string, minor bigint, minor_digits string,
+           patch bigint, patch_digits string, is_release boolean,
            pre array<struct(is_alpha boolean, num bigint, str string)>)
 
 * ``is_release`` is false for pre-releases, so ``1.0.0-rc.1 < 1.0.0``.
@@ -12,6 +13,8 @@ comparisons all work without a Python UDF:
   numerically and sort below alphanumeric ones (``is_alpha`` false < true); alphanumeric
   ones compare by code point; a shorter identifier list that is a prefix sorts first
   (native array ordering).
+* A number of up to 18 digits is held as such, beside an empty string. A longer one is held as
+  a number that grows with its length, beside its digits, so numbers of any length compare right.
 * Unparseable strings get the key of ``0.0.0``.
 
 Versions whose keys are equal (``3.6`` and ``3.6.0``) are ordered by the string itself
@@ -69,6 +72,15 @@ def normalize_tag(tag) -> Column:
     return F.struct(version.alias("version"), reason.alias("reason"))
 
 
+def _number(digits: Column) -> tuple[Column, Column]:
+    """Digits as (bigint, string) that sort like the number they write."""
+    short = F.length(digits) <= 18
+    figures = F.regexp_replace(digits, "^0+(?=.)", "")
+    long_ = F.lit(10**18) + F.length(figures)
+    fits = short | (F.length(figures) <= 18)
+    return F.when(short, digits.try_cast("bigint")).when(fits, figures.try_cast("bigint")).otherwise(long_), F.when(fits, F.lit("")).otherwise(figures)
+
+
 def _parts(c):
     s = strip_ws(_col(c))
     s = F.coalesce(s, F.lit(""))
@@ -76,31 +88,34 @@ def _parts(c):
 
     def num(i):
         g = F.regexp_extract(s, SEMVER_PATTERN, i)
-        return F.when(ok & (g != ""), g.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+        return _number(F.when(ok & (g != ""), g).otherwise(F.lit("0")))
 
     pre = F.when(ok, F.regexp_extract(s, SEMVER_PATTERN, 4)).otherwise(F.lit(""))
     return num(1), num(2), num(3), pre
 
 
 def _pre_identifiers(pre: Column) -> Column:
-    ids = F.transform(
-        F.split(pre, r"\."),
-        lambda x: F.struct(
-            (~x.rlike(r"^[0-9]+$")).alias("is_alpha"),
-            F.when(x.rlike(r"^[0-9]+$"), x.try_cast("bigint")).otherwise(F.lit(0).cast("bigint")).alias("num"),
-            F.when(x.rlike(r"^[0-9]+$"), F.lit("")).otherwise(x).alias("str"),
-        ),
-    )
+    def identifier(x):
+        digits = x.rlike(r"^[0-9]+$")
+        number, figures = _number(x)
+        return F.struct(
+            (~digits).alias("is_alpha"),
+            F.when(digits, number).otherwise(F.lit(0).cast("bigint")).alias("num"),
+            F.when(digits, figures).otherwise(x).alias("str"),
+        )
+
+    ids = F.transform(F.split(pre, r"\."), identifier)
     return F.when(pre == "", F.slice(ids, 1, 0)).otherwise(ids)
 
 
+CORE_FIELDS = ["major", "major_digits", "minor", "minor_digits", "patch", "patch_digits"]
+
+
 def version_key(c) -> Column:
     """Orderable SemVer key of a version string (see module docstring)."""
     major, minor, patch, pre = _parts(c)
     return F.struct(
-        major.alias("major"),
-        minor.alias("minor"),
-        patch.alias("patch"),
+        *[part.alias(name) for part, name in zip([*major, *minor, *patch], CORE_FIELDS, strict=True)],
         (pre == "").alias("is_release"),
         _pre_identifiers(pre).alias("pre"),
     )
@@ -109,12 +124,12 @@ def version_key(c) -> Column:
 def core_key(c) -> Column:
     """Orderable (major, minor, patch) key; a pre-release equals its core."""
     major, minor, patch, _ = _parts(c)
-    return F.struct(major.alias("major"), minor.alias("minor"), patch.alias("patch"))
+    return F.struct(*[part.alias(name) for part, name in zip([*major, *minor, *patch], CORE_FIELDS, strict=True)])
 
 
 def core_of(key: Column) -> Column:
     """The (major, minor, patch) part of a ``version_key`` struct."""
-    return F.struct(key["major"].alias("major"), key["minor"].alias("minor"), key["patch"].alias("patch"))
+    return F.struct(*[key[name].alias(name) for name in CORE_FIELDS])
 
 
 def is_comparable(c) -> Column:
@@ -124,11 +139,15 @@ def is_comparable(c) -> Column:
 
 def upgrade_risk(latest_key: Column, previous_key: Column) -> Column:
     """High / Medium / Low for a major / minor / patch step between two keys, else Unknown."""
+
+    def higher(part):
+        return F.struct(latest_key[part], latest_key[f"{part}_digits"]) > F.struct(previous_key[part], previous_key[f"{part}_digits"])
+
     return (
         F.when(previous_key.isNull(), F.lit("Unknown"))
-        .when(latest_key["major"] > previous_key["major"], F.lit("High"))
-        .when(latest_key["minor"] > previous_key["minor"], F.lit("Medium"))
-        .when(latest_key["patch"] > previous_key["patch"], F.lit("Low"))
+        .when(higher("major"), F.lit("High"))
+        .when(higher("minor"), F.lit("Medium"))
+        .when(higher("patch"), F.lit("Low"))
         .otherwise(F.lit("Unknown"))
     )
 
@@ -144,9 +163,9 @@ def _condition_holds(cond: Column, vkey: Column) -> Column:
     is_wild = target.rlike(_WILDCARD_PATTERN)
     prefix = F.regexp_replace(F.regexp_extract(target, _WILDCARD_PATTERN, 1), r"\.$", "")
     prefix_parts = F.when(prefix == "", F.array().cast("array<string>")).otherwise(F.split(prefix, r"\."))
-    version_parts = F.array(vkey["major"], vkey["minor"], vkey["patch"])
+    version_parts = F.array(*[F.struct(vkey[p].alias("n"), vkey[f"{p}_digits"].alias("digits")) for p in ("major", "minor", "patch")])
     wild_ok = (F.size(prefix_parts) <= 3) & F.forall(
-        F.transform(prefix_parts, lambda p, i: p.try_cast("bigint") == F.get(version_parts, i)),
+        F.transform(prefix_parts, lambda p, i: F.struct(*[c.alias(n) for c, n in zip(_number(p), ("n", "digits"), strict=True)]) == F.get(version_parts, i)),
         lambda b: F.coalesce(b, F.lit(False)),
     )
     tkey = version_key(target)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.version import strip_ws
 from riskloom.operators.ranking import global_position, top_k
 from riskloom.operators.version_ranges import expand_ranges
-from riskloom.plans.cves import range_rows
+from riskloom.plans.cves import cve_counts, range_rows
 from riskloom.plans.gold import cve_risk
 
 ASSET_KEY = ["tool_name", "project_name", "environment"]
@@ -81,17 +81,12 @@ def asset_inventory_sync(export: DataFrame, registry: DataFrame, release_rows: D
     return AssetSync(synced.filter(has_valid).unionByName(kept), rejected)
 
 
-def exposure_by_version(affected: DataFrame, cve_rows: DataFrame) -> DataFrame:
-    """(tool_name, version, n_critical, n_high) from affected release versions."""
-    sev = affected.join(cve_rows.select("cve_id", "tool_name", "severity"), ["cve_id", "tool_name"])
-    return sev.groupBy("tool_name", "version").agg(
-        F.count_if(F.col("severity") == "Critical").alias("n_critical"),
-        F.count_if(F.col("severity") == "High").alias("n_high"),
-    )
-
-
-def asset_risk_overview(assets: DataFrame, affected: DataFrame, cve_rows: DataFrame, gold: DataFrame) -> DataFrame:
-    exp = exposure_by_version(affected, cve_rows).withColumnRenamed("version", "version_in_use")
+def asset_risk_overview(assets: DataFrame, releases: DataFrame, cve_rows: DataFrame, gold: DataFrame) -> DataFrame:
+    """Counts of serious CVEs for each asset whose version in use is a known release, worst first."""
+    in_use = assets.select("tool_name", F.col("version_in_use").alias("version")).distinct()
+    known = in_use.join(releases.select("tool_name", "version"), ["tool_name", "version"], "left_semi")
+    exp = cve_counts(cve_rows, known, {"n_critical": F.col("severity") == "Critical", "n_high": F.col("severity") == "High"})
+    exp = exp.withColumnRenamed("version", "version_in_use")
     j = (
         assets.join(exp, ["tool_name", "version_in_use"], "left")
         .join(gold.select("tool_name", "latest_version", "eol_date"), "tool_name", "left")

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import payloads as P
 from riskloom.functions.version import version_key
 from riskloom.operators.search import substring_matches
 from riskloom.operators.version_ranges import expand_ranges
+from riskloom.operators.version_sweeps import covered_counts
 
 RANGE_TYPE = "array<struct<from_version:string,to_version:string,from_inclusive:boolean,to_inclusive:boolean>>"
 
@@ -203,6 +204,13 @@ def affected_release_versions(rows: DataFrame, ranked_versions: DataFrame) -> Da
     return out.select("cve_id", F.col("tool").alias("tool_name"), "version")
 
 
+def cve_counts(rows: DataFrame, versions: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    """(tool_name, version, ...): for each of the versions, how many CVE rows that meet a condition affect it."""
+    owners = rows.withColumnsRenamed({"tool_name": "tool", "affected_ranges": "ranges"})
+    points = versions.select(F.col("tool_name").alias("tool"), "version")
+    return covered_counts(owners, points, counts).withColumnRenamed("tool", "tool_name")
+
+
 def score_updates(responses: DataFrame) -> DataFrame:
     """(cve_id, score, sev) from the newest score-lookup response of each id."""
     best = responses.groupBy("cve_id").agg(F.max(F.struct("fetched_at", "response_json")).alias("w"))

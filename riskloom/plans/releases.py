@@ -39,7 +39,7 @@ def release_objects(parsed: DataFrame) -> DataFrame:
     """One row per release object of every landing row whose payload is a JSON object.
 
     Columns: tool_name, source_type, crawled_at, landing_source_url, nested, obj_pos,
-    raw_version, body, published_at, html_url, issues, is_tracker.
+    raw_version, body, published_at, html_url, issues, is_tracker, tracker_json (a tracker's payload).
     """
     p = F.col("p")
     is_tracker = F.col("source_type") == "jira"
@@ -67,10 +67,11 @@ def release_objects(parsed: DataFrame) -> DataFrame:
             "tool_name", "source_type", "crawled_at",
             F.col("source_url").alias("landing_source_url"),
             is_tracker.alias("is_tracker"),
+            F.when(is_tracker, F.col("raw_json")).alias("tracker_json"),
             F.posexplode(objects).alias("obj_pos", "o"),
         )
         .select(
-            "tool_name", "source_type", "crawled_at", "landing_source_url", "is_tracker", "obj_pos",
+            "tool_name", "source_type", "crawled_at", "landing_source_url", "is_tracker", "tracker_json", "obj_pos",
             "o.nested", "o.raw_version", "o.body", "o.published_at", "o.html_url", "o.issues",
         )
     )
@@ -110,6 +111,7 @@ def release_winners(normalized: DataFrame) -> DataFrame:
         F.col("source_type").alias("source_type"),
         F.col("is_tracker").alias("is_tracker"),
         F.coalesce(F.size("issues"), F.lit(0)).alias("n_issues_raw"),
+        F.col("tracker_json").alias("tracker_json"),
         F.col("issues").alias("issues"),
     )
     return valid.groupBy("tool_name", "version").agg(F.max(winner).alias("w"))
@@ -140,7 +142,8 @@ def rows_from_winners(winners: DataFrame) -> DataFrame:
 
 def release_rows(normalized: DataFrame) -> DataFrame:
     """One current row per (tool_name, version): newest crawl, then a top-level object
-    before a nested one, then the longer body, then the greater body."""
+    before a nested one, then the longer body, then the greater body; ties go by the other
+    fields, then by the number of issues and the payload."""
     return rows_from_winners(release_winners(normalized))
 
 

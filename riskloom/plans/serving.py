@@ -15,7 +15,7 @@ from riskloom.functions.version import normalize_tag
 from riskloom.operators.ranking import global_position, top_k
 from riskloom.operators.search import sanitize_term, substring_matches
 from riskloom.operators.version_ranges import expand_ranges
-from riskloom.plans.cves import range_rows
+from riskloom.plans.cves import cve_counts, range_rows
 from riskloom.plans.gold import cve_risk, lifecycle_status, severity_order
 
 SEVERITIES = ["Critical", "High", "Medium", "Low"]
@@ -73,8 +73,8 @@ def tool_detail(gold: DataFrame, cve_rows: DataFrame, sectioned: DataFrame, rank
     )
 
 
-def version_list(sectioned: DataFrame, ranked: DataFrame, affected: DataFrame) -> DataFrame:
-    counts = affected.groupBy("tool_name", "version").agg(F.count(F.lit(1)).alias("cve_count"))
+def version_list(sectioned: DataFrame, ranked: DataFrame, cve_rows: DataFrame) -> DataFrame:
+    counts = cve_counts(cve_rows, ranked, {"cve_count": F.lit(True)})
     w = Window.partitionBy("tool_name").orderBy("rank")
     pred = ranked.select("tool_name", "version", F.lag("version").over(w).alias("pred"))
     return (

@@ -9,6 +9,7 @@ into a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,9 @@ from riskloom.plans import blogs as B
 from riskloom.plans import config_changes as C
 from riskloom.plans import cves as V
 from riskloom.plans import gold as G
+from riskloom.plans import history as H
 from riskloom.plans import lifecycle as L
+from riskloom.plans import patching as P
 from riskloom.plans import quality as Q
 from riskloom.plans import releases as R
 from riskloom.plans import requests as RQ
@@ -170,6 +173,17 @@ def critical_last_24h(spark, base):
     return S.critical_last_24h(lake.cve_build.rows, lake.as_of_ts)
 
 
+def cve_fix_times(spark, base):
+    lake = Lake(spark, base)
+    return P.cve_fix_times(lake.cve_build.rows, lake.release_build.rows)
+
+
+def risk_history(spark, base):
+    """Monthly, for the five years before the end of 2026."""
+    lake = Lake(spark, base)
+    return H.risk_history(lake.cve_build.rows, lake.release_build.rows, dt.date(2022, 1, 1), dt.date(2026, 12, 1))
+
+
 # ---- gold and serving -------------------------------------------------------------
 def gold_tool_summary(spark, base):
     return Lake(spark, base).gold
@@ -192,7 +206,7 @@ def tool_detail(spark, base):
 
 def version_list(spark, base):
     lake = Lake(spark, base)
-    return S.version_list(lake.release_build.sectioned, lake.ranked_versions, lake.cve_affected_versions)
+    return S.version_list(lake.release_build.sectioned, lake.ranked_versions, lake.cve_build.rows)
 
 
 def version_detail(spark, base):
@@ -273,7 +287,7 @@ def asset_inventory_sync(spark, base):
 
 
 def _overview(lake: Lake) -> DataFrame:
-    return A.asset_risk_overview(lake.assets, lake.cve_affected_versions, lake.cve_build.rows, lake.gold)
+    return A.asset_risk_overview(lake.assets, lake.release_build.rows, lake.cve_build.rows, lake.gold)
 
 
 def asset_risk_overview(spark, base):
@@ -319,6 +333,11 @@ def asset_csv_export(spark, base):
     return csv_lines(overview, [F.col("position")])
 
 
+def asset_patch_plan(spark, base):
+    lake = Lake(spark, base)
+    return P.asset_patch_plan(lake.assets, lake.cve_build.rows, lake.release_build.sectioned)
+
+
 # ---- lifecycle and compatibility ------------------------------------------------------
 def eol_rows(spark, base):
     return Lake(spark, base).eol_rows

@@ -396,7 +396,7 @@ def test_persisted_lake_gives_the_same_reports(spark, smoke_dir):
     plain = Lake(spark, smoke_dir)
     cached = Lake(spark, smoke_dir).persist_core()
     try:
-        for build in (lambda lk: lk.gold, lambda lk: S.version_list(lk.release_build.sectioned, lk.ranked_versions, lk.cve_affected_versions)):
+        for build in (lambda lk: lk.gold, lambda lk: S.version_list(lk.release_build.sectioned, lk.ranked_versions, lk.cve_build.rows)):
             assert sorted(map(tuple, build(plain).collect()), key=repr) == sorted(map(tuple, build(cached).collect()), key=repr)
     finally:
         cached.unpersist_core()

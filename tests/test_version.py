@@ -81,5 +81,19 @@ def test_order_matches_plain_python(spark, vs):
 @given(st.lists(versions, min_size=2, max_size=15))
 def test_core_key_order(spark, vs):
     df = spark.createDataFrame([(v,) for v in vs], "v string").withColumn("k", core_key("v"))
-    got = [tuple(r.k) for r in df.orderBy("k").collect()]
+    got = [M.core(r.v) for r in df.orderBy("k").collect()]
     assert got == sorted(M.core(v) for v in vs)
+
+
+def test_long_numbers(spark):
+    """Numbers too long for a bigint still count as numbers, with or without leading zeros."""
+    nines = "9" * 18
+    vs = [f"1.{nines}", f"1.1{'0' * 18}", f"1.{'0' * 30}7", f"1.{'2' * 25}", f"1.{'3' * 24}", f"{'4' * 25}.0", f"{'4' * 24}5.0", "1.8", f"1.2-{'5' * 25}", "1.2-6", "1.2-a", f"1.2-rc.{'7' * 40}", "1.2-rc.8"]
+    df = spark.createDataFrame([(v,) for v in vs], "v string")
+    assert [r.v for r in df.orderBy(version_key("v"), "v").collect()] == M.sort_versions(vs)
+    assert [r.v for r in df.orderBy(core_key("v"), version_key("v"), "v").collect()] == M.sort_versions(vs)
+    risks = [("1." + "9" * 30, "1." + "8" * 30, "Medium"), ("2" * 30 + ".0", "1" * 30 + ".9", "High"), ("1.0." + "9" * 20, "1.0." + "9" * 20, "Unknown")]
+    df = spark.createDataFrame(risks, "a string, b string, e string").select("e", upgrade_risk(version_key("a"), version_key("b")).alias("g"))
+    assert all(r.e == r.g for r in df.collect())
+    df = spark.createDataFrame([(f"{'4' * 25}.1", f"{'4' * 25}.x", True), (f"{'4' * 25}.1", f"{'4' * 24}5.x", False)], "v string, s string, e boolean")
+    assert all(r.e == r.g for r in df.select("e", satisfies("v", "s").alias("g")).collect())
