@@ -204,6 +204,12 @@ def affected_release_versions(rows: DataFrame, ranked_versions: DataFrame) -> Da
     return out.select("cve_id", F.col("tool").alias("tool_name"), "version")
 
 
+def with_affected_versions(rows: DataFrame, ranked_versions: DataFrame) -> DataFrame:
+    """CVE rows with the known releases that each affects, as a sorted list; null when there are none."""
+    versions = affected_release_versions(rows, ranked_versions).groupBy("cve_id", "tool_name").agg(F.array_sort(F.collect_list("version")).alias("affected_versions"))
+    return rows.join(versions, ["cve_id", "tool_name"], "left")
+
+
 def cve_counts(rows: DataFrame, versions: DataFrame, counts: dict[str, Column]) -> DataFrame:
     """(tool_name, version, ...): for each of the versions, how many CVE rows that meet a condition affect it."""
     owners = rows.withColumnsRenamed({"tool_name": "tool", "affected_ranges": "ranges"})

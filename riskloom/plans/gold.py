@@ -75,6 +75,23 @@ def gold_tool_summary(latest: DataFrame, cve_rows: DataFrame, eol: DataFrame) ->
     )
 
 
+SUMMARY_VALUES = ["latest_version", "risk_level", "total_cve_critical", "total_cve_high"]
+
+
+def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The tools whose latest version, risk level or counts differ between two states of the
+    summary, with the values of both. Tools without a row before are new."""
+    old = before.select("tool_name", F.lit(True).alias("known"), *[F.col(c).alias(f"old_{c}") for c in SUMMARY_VALUES])
+    both = after.select("tool_name", *SUMMARY_VALUES).join(old, "tool_name", "left")
+    same = F.lit(True)
+    for c in SUMMARY_VALUES:
+        same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    return both.filter(F.col("known").isNull() | ~same).select(
+        "tool_name", F.when(F.col("known").isNull(), F.lit("new")).otherwise(F.lit("changed")).alias("change"),
+        *[name for c in SUMMARY_VALUES for name in (c, f"old_{c}")],
+    )
+
+
 def lifecycle_status(eol_date, as_of_date) -> F.Column:
     """EOL before as_of, Maintenance within 90 days after it, else Active (null → Active)."""
     return (

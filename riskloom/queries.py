@@ -138,10 +138,7 @@ def cve_rows(spark, base):
 
 def cve_landing_to_silver(spark, base):
     lake = Lake(spark, base)
-    versions = lake.cve_affected_versions.groupBy("cve_id", "tool_name").agg(
-        F.array_sort(F.collect_list("version")).alias("affected_versions")
-    )
-    return lake.cve_build.rows.join(versions, ["cve_id", "tool_name"], "left").withColumn(
+    return V.with_affected_versions(lake.cve_build.rows, lake.ranked_versions).withColumn(
         "affected_versions", F.coalesce("affected_versions", F.array().cast("array<string>"))
     )
 
@@ -448,8 +445,7 @@ def migration_checklist(spark, base):
 
 # ---- data quality --------------------------------------------------------------------------
 def _silver_cves(lake: Lake) -> DataFrame:
-    versions = lake.cve_affected_versions.groupBy("cve_id", "tool_name").agg(F.collect_list("version").alias("affected_versions"))
-    return lake.cve_build.rows.join(versions, ["cve_id", "tool_name"], "left")
+    return V.with_affected_versions(lake.cve_build.rows, lake.ranked_versions)
 
 
 def dq_release_suite(spark, base):
@@ -495,6 +491,18 @@ def silver_snapshot_read(spark, base):
     return wh.table("silver_releases").read(version=first).select(*RELEASE_SLIM)
 
 
+def nightly_refresh(spark, base):
+    """Builds a new warehouse from the processed landing rows, then runs a night over the rest."""
+    from riskloom.plans.jobs import Warehouse
+    from riskloom.plans.nightly import load_processed, run_nightly
+
+    lake = Lake(spark, base)
+    wh = Warehouse(spark, run_folder(spark, "nightly"))
+    landed = {"release_landing": lake.release_landing, "cve_landing": lake.cve_landing}
+    load_processed(spark, landed, lake.table("product_catalog"), lake.eol_rows, wh)
+    return run_nightly(spark, lake.table("product_catalog"), lake.eol_rows, wh, lake.as_of)
+
+
 def create_empty_tables(spark, base):
     """Creates every table in a new warehouse, loads silver releases from the landing,
     runs the creation again (which must leave the loaded table alone) and lists every
