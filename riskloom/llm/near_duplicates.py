@@ -31,6 +31,7 @@ WORD_BYTES = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 MOST_MATCHES = 8  # shared n-grams that a prefix may ask for
 VERIFYING = 40  # cost of verifying a pair, in index entries read
 SIEVE_BITS = 1 << 26
+DOUBT_WORDS = 1 << 18
 
 
 def gram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -291,10 +292,17 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     a row with a null key always stays.
     """
     row = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("mark")))
-    rows = near_duplicates(docs.select(row.alias("_row"), F.col(text).alias("_text")), size, percent, "_row", "_text")
-    gone = rows.filter(F.col("component_id") != F.col("_row")).select(F.col("_row.key").alias(key), F.col("_row.mark").alias("_mark")).distinct()
-    left = docs.withColumn("_mark", F.xxhash64(text)).join(gone, [key, "_mark"], "left_anti")
-    return left.dropDuplicates([key, "_mark"]).select(docs.columns)
+    rows = near_duplicates(docs.select(row.alias("id"), F.col(text).alias("text")), size, percent, "id", "text").filter(F.col("id").isNotNull())
+    doubtful = rows.groupBy("id").agg(F.count("*").alias("often"), F.min("component_id").alias("least")).filter("often > 1 or least != id").checkpoint()
+
+    # Most texts are neither gone nor repeated. A bit array of fixed size tells so, and they stay where they are.
+    at, bit = F.xxhash64("id").bitwiseAND(F.lit(DOUBT_WORDS - 1)).alias("at"), F.shiftrightunsigned(F.xxhash64("id"), 58).cast("int")
+    bits = doubtful.select(at, F.expr("shiftleft(1L, int(shiftrightunsigned(xxhash64(id), 58)))").alias("bit")).groupBy("at").agg(F.bit_or("bit").alias("bits"))
+    held = docs.select(F.struct("*").alias("row"), row.alias("id")).withColumn("at", at).join(F.broadcast(bits), "at", "left")
+    maybe = F.coalesce(F.getbit("bits", bit) == 1, F.lit(False)) & F.col("id").isNotNull()
+    gone = doubtful.filter("least != id").select("id")
+    left = held.filter(maybe).select("id", "row").join(gone, "id", "left_anti").dropDuplicates(["id"])
+    return held.filter(~maybe).select("row").unionByName(left.select("row")).select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ HALF_CHUNK = 64  # filter places; a chunk is two halves, and each half but the e
 PAD = 256  # what a filter reads beyond the end of a text
 
 TRAINING_ROWS = 3_000  # labelled texts that the driver trains on
-TRAINING_BYTES = 16_384  # longer texts are left out of training; scoring reads all texts whole
+TRAINING_CHARS = 16_384  # of a longer text a part of this length is learned from; scoring reads all texts whole
 LEAST_STEPS = 240  # small training sets are repeated until the weights have moved so often
 ACCEPTED = 0.7
 
@@ -118,20 +118,23 @@ def train_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     """Fit the network to ``TRAINING_ROWS`` labelled texts, none of them held out.
 
     The rows are those with the smallest hash of their key, so runs agree. Without any
-    labelled text the network stays untrained and ValueError is raised.
+    labelled text nothing speaks against a document, and the network accepts all.
     """
+    start = F.pmod(F.xxhash64(key, "_text"), F.greatest(F.length("_text") - TRAINING_CHARS, F.lit(0)) + 1).cast("int") + 1
     chosen = (
         labels.filter(~held_out(key) & F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias("_good"))
         .orderBy(F.xxhash64(key), key).limit(TRAINING_ROWS)
     )
     rows = (
-        docs.select(key, F.coalesce(text, F.lit("")).alias("_text")).filter(F.octet_length("_text") <= TRAINING_BYTES)
-        .join(F.broadcast(chosen), key).select("_good", "_text", F.xxhash64(key, "_text").alias("_order"))
+        docs.select(key, F.coalesce(text, F.lit("")).alias("_text")).join(F.broadcast(chosen), key)
+        .select("_good", F.substring("_text", start, F.lit(TRAINING_CHARS)).alias("_text"), F.xxhash64(key, "_text").alias("_order"))
         .orderBy("_order").limit(TRAINING_ROWS).collect()
     )
+    network = QualityNetwork()
     if not rows:
-        raise ValueError("no labelled texts to learn from")
-    return QualityNetwork().fit(pa.array([r[1] for r in rows], pa.string()), np.array([r[0] == 1 for r in rows]))
+        network.combine[:], network.bias[:] = 0, 9
+        return network
+    return network.fit(pa.array([r[1] for r in rows], pa.string()), np.array([r[0] == 1 for r in rows]))
 
 
 def score_quality(docs: DataFrame, network: QualityNetwork, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,7 +154,8 @@ def score_quality(docs: DataFrame, network: QualityNetwork, key: str = "doc_id",
 
 
 def keep_good(docs: DataFrame, network: QualityNetwork, text: str = "text") -> DataFrame:
-    """The documents that the network accepts, with all their columns."""
+    """The documents that the network accepts, with all their columns. Null counts as the empty
+    text; repeated rows are judged alike."""
     weights, place = docs.sparkSession.sparkContext.broadcast(network), docs.columns.index(text)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

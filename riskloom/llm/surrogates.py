@@ -6,14 +6,22 @@ digits, a leading zero a zero, vowels vowels, letters keep case and script, and
 letter, which carry the gender. The cipher is a permutation of all values of one format, so
 distinct people stay distinct and one person stays one, in every document and without a
 shared table. A check over the corpus finds surrogates that are someone's real data there;
-these few values get other surrogates, which are free.
+these few values get other surrogates, which are free. Names are enciphered and checked word
+by word, so a person keeps the same new name with and without a first name.
+
+Whoever has the key can turn surrogates back into the real data. It is taken from the session
+(``SECRET_SETTING``); without one, every run draws its own and forgets it.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SECRET_SETTING = "spark.riskloom.surrogates.key"
+
 TITLES = "Mr|Mrs|Ms|Miss|Mister|Herr|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Señorita|Sr|Sra|Srta|Don|Doña|Господин|Госпожа"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAME = r"\p{Lu}[\p{L}'’-]+"
@@ -29,7 +37,7 @@ _PHONES = [
     ]) + r")(?![\p{L}\p{N}])",
 ]
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+){0,126}\.\p{L}{2,}",  # as many parts as an address can have
     "phone": "|".join(_PHONES),
     "network": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "secret": r"(?=[0-9]*[a-fA-F])[0-9a-fA-F]{32,}(?![\p{L}\p{N}])",
@@ -49,13 +57,18 @@ ALPHABETS = [
 #: Signs that stand for the first digits of a number while it is enciphered, so that 0 stays 0 there and no other digit becomes 0.
 FIRST_DIGITS = "".join(map(chr, range(0xE000, 0xE00A)))
 ALPHABETS.append(FIRST_DIGITS[1:])
+BLOCK = 128
 HEX_ALPHABETS = ["0123456789", "abcdef", "ABCDEF"]
 
 
 def _shifted(units: Column, secret: str, move) -> Column:
     """Replace each unit by ``move(unit, shift)``; the shift depends on the key and all units before."""
-    start = F.struct(F.array().cast("array<string>").alias("made"), F.xxhash64(F.lit(secret), F.size(units)).alias("seen"))
-    step = lambda state, unit: F.struct(F.concat(state["made"], F.array(move(unit, state["seen"]))).alias("made"), F.xxhash64(state["seen"], unit).alias("seen"))
+    start = F.struct(F.array().cast("array<string>").alias("made"), F.sha2(F.concat(F.lit(f"{secret} "), F.size(units).cast("string")), 256).alias("seen"))
+
+    def step(state: Column, unit: Column) -> Column:
+        shift = F.conv(F.substring(state["seen"], 1, 15), 16, 10).cast("long")
+        return F.struct(F.concat(state["made"], F.array(move(unit, shift))).alias("made"), F.sha2(F.concat(state["seen"], unit), 256).alias("seen"))
+
     return F.aggregate(units, start, step, lambda state: state["made"])
 
 
@@ -80,18 +93,33 @@ def _octet(octet: Column, shift: Column) -> Column:
 
 
 def _cipher(text: Column, secret: str, alphabets: list[str] = ALPHABETS) -> Column:
-    """A keyed permutation of the texts of one format; every letter depends on all others."""
-    once = F.reverse(_shifted(F.split(text, "(?!^)(?!$)"), secret, _letter(alphabets)))
-    return F.array_join(F.reverse(_shifted(once, f"{secret} back", _letter(alphabets))), "")
+    """A keyed permutation of the texts of one format. Every letter depends on all others among
+    its ``BLOCK`` neighbours; longer texts are enciphered block by block."""
+
+    def block(part: Column) -> Column:
+        once = F.reverse(_shifted(F.split(part, "(?!^)(?!$)"), secret, _letter(alphabets)))
+        return F.array_join(F.reverse(_shifted(once, f"{secret} back", _letter(alphabets))), "")
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), block), "")
+
+
+def _is_name(value: Column) -> Column:
+    return ~value.rlike(rf"[\d@]|^(?:{PATTERNS['secret']})$")
+
+
+def _title(value: Column) -> Column:
+    return F.regexp_extract(value, rf"^(?:(?:{TITLES})\.? )?", 0)
+
+
+def _units(value: Column) -> Column:
+    """What gets a surrogate of its own: each word of a name, without its title, or else the whole value."""
+    return F.when(_is_name(value), F.split(F.substring(value, F.length(_title(value)) + 1, F.length(value)), " ")).otherwise(F.array(value))
 
 
 def surrogate(value: Column, secret: str) -> Column:
-    """The replacement of one entity, of the kind that ``PATTERNS`` give it."""
+    """The replacement of one entity, or of one word of a name, of the kind that ``PATTERNS`` give it."""
     kind = lambda name: value.rlike(f"^(?:{PATTERNS[name]})$")
     octets = _shifted(F.split(value, r"\."), secret, _octet)
-    word = lambda w: F.concat(_cipher(F.substring(w, F.lit(1), F.length(w) - 1), secret), F.right(w, F.lit(1)))
-    title = F.regexp_extract(value, rf"^(?:(?:{TITLES})\.? )?", 0)
-    names = F.array_join(F.transform(F.split(F.substring(value, F.length(title) + 1, F.length(value)), " "), word), " ")
     # what stays in front and at the back: the country of a number, the last part of an address
     front = F.regexp_extract(value, r"^(?:\+\d{1,3}(?!\d)|[A-Z]{2}(?=\d))?", 0)
     back = F.regexp_extract(value, r"(?:(?<=@.{1,255})\.\p{L}+)?$", 0)
@@ -102,7 +130,7 @@ def surrogate(value: Column, secret: str) -> Column:
         F.when(kind("network"), F.array_join(F.reverse(_shifted(F.reverse(octets), f"{secret} back", _octet)), "."))
         .when(kind("secret"), _cipher(value, secret, HEX_ALPHABETS))
         .when(value.rlike(r"[\d@]"), F.concat(front, F.translate(_cipher(body, secret), FIRST_DIGITS, "0123456789"), back))
-        .otherwise(F.concat(title, names))
+        .otherwise(F.concat(_cipher(F.substring(value, F.lit(1), F.length(value) - 1), secret), F.right(value, F.lit(1))))
     )
 
 
@@ -121,12 +149,12 @@ def with_entities(docs: DataFrame, text: str) -> DataFrame:
 
 
 def taken_surrogates(found: DataFrame, secret: str) -> DataFrame:
-    """Entities (``value``) whose surrogate is another real entity, with one (``instead``) that is free.
+    """Entities and names (``value``) whose surrogate is another real one, with one (``instead``) that is free.
 
     Each try enciphers the values still waiting with another key, and keeps what is neither real nor
     given away. After every eight tries values grow by a letter, as their format may have none free.
     """
-    real = found.select(F.explode("_found").alias("value")).distinct()
+    real = found.select(F.explode("_found").alias("value")).distinct().select(F.explode(_units(F.col("value"))).alias("value")).distinct()
     real = real.select("value", surrogate(F.col("value"), secret).alias("instead")).checkpoint()
     waiting = real.join(real.select(F.col("value").alias("instead")), "instead", "left_semi").checkpoint()
     moved, tries = waiting.limit(0), 0
@@ -151,17 +179,23 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
     """
     columns = [c for c in docs.columns if c != "n_replaced"]
     found = with_entities(docs.select(*[F.col(f"`{c}`") for c in columns]), text)
-    made = F.transform("_found", lambda v: surrogate(v, secret))
     taken = taken_surrogates(found.filter(F.size("_found") > 0), secret)
+
+    def made_with(one) -> Column:
+        """All surrogates, with ``one`` for each entity or word of a name."""
+        return F.transform("_found", lambda v: F.concat(F.when(_is_name(v), _title(v)).otherwise(""), F.array_join(F.transform(_units(v), one), " ")))
+
+    made = made_with(lambda v: surrogate(v, secret))
     if not taken.isEmpty():
-        # only entity lists that hold such a value are looked up again, by their hash
+        # only entity lists that hold such a value are looked up again, by their hash; other texts are spread over all tasks
         lists = found.filter(F.size("_found") > 0).select("_found", F.xxhash64("_found").alias("_list")).distinct()
         changes = (
-            lists.select("_list", F.explode("_found").alias("value")).distinct().join(taken, "value")
+            lists.select("_list", F.explode("_found").alias("value")).select("_list", F.explode(_units(F.col("value"))).alias("value")).distinct().join(taken, "value")
             .groupBy("_list").agg(F.map_from_entries(F.collect_list(F.struct("value", "instead"))).alias("_instead"))
         )
-        found = found.withColumn("_list", F.xxhash64("_found")).join(changes, "_list", "left")
-        made = F.transform("_found", lambda v: F.coalesce(F.try_element_at("_instead", v), surrogate(v, secret)))
+        spread = F.when(F.size("_found") > 0, F.xxhash64("_found")).otherwise(F.xxhash64(*[F.col(f"`{c}`") for c in columns]))
+        found = found.withColumn("_list", spread).join(changes, "_list", "left")
+        made = made_with(lambda v: F.coalesce(F.try_element_at("_instead", v), surrogate(v, secret)))
     between = F.split(F.col(text), F.col("_pattern"), -1)
     woven = F.array_join(F.flatten(F.transform(F.arrays_zip(between.alias("kept"), made.alias("new")), lambda p: F.array(p["kept"], F.coalesce(p["new"], F.lit(""))))), "")
     count = F.coalesce(F.size("_found"), F.lit(0))
@@ -169,7 +203,12 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
     return found.select(*[replaced.alias(c) if c == text else F.col(f"`{c}`") for c in columns], F.greatest(count, F.lit(0)).alias("n_replaced"))
 
 
+def session_secret(spark: SparkSession) -> str:
+    """The key that the session names, or a new one."""
+    return spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
+
+
 def documents_without_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """The corpus with surrogates in place of personal data and secrets."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
-    return replace_personal_data(docs, "corpus surrogates")
+    return replace_personal_data(docs, session_secret(spark))

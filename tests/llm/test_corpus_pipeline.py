@@ -30,3 +30,9 @@ def test_stages(spark, smoke_dir):
 def test_run(spark, odd_dir):
     found = corpus_pipeline.run(spark, odd_dir)
     assert found.columns == ["doc_id", "ids", "decoded"] and found.count() > 300
+
+
+def test_no_documents(spark, smoke_dir, scratch):
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{smoke_dir}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0

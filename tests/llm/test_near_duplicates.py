@@ -84,3 +84,9 @@ def test_one_key_on_several_texts(spark):
     kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     found = sorted((r.doc_id or 0, (r.text or "").lower()) for r in kept)
     assert found == [(0, a), (3, a), (5, b), (8, "two versions of one text"), (9, ""), (9, "")]
+
+
+def test_clashing_columns_stay(spark):
+    rows = [(1, "one text of several words here", 7, "x"), (2, "one text of several words here", 8, None), (3, None, None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _mark int, id string")
+    assert sorted(tuple(r) for r in keep_one_of_each(docs).collect()) == [rows[0], rows[2]]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from riskloom.llm.quality import QualityNetwork, document_quality, score_quality
+from riskloom.llm.quality import QualityNetwork, document_quality, keep_good, score_quality, train_quality
 from riskloom.llm.textbytes import flat
 
 
@@ -37,3 +37,14 @@ def test_odd_rows(spark):
     found = score_quality(rows, QualityNetwork()).collect()
     assert len(found) == 3 and all(0 <= r.score <= 1 and r.predicted == int(r.score >= 0.7) for r in found)
     assert score_quality(rows.limit(0), QualityNetwork()).count() == 0
+
+
+def test_unusual_training_tables(spark):
+    """Without labels every text is accepted; labelled texts of any length are learned from."""
+    docs = spark.createDataFrame([(i, ("fine words " if i % 2 else "#@!~%^& ") * 3000) for i in range(60)] + [(60, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    for some in (labels.limit(0), labels.withColumn("quality", F.lit(None).cast("int"))):
+        network = train_quality(docs, some)
+        assert keep_good(docs, network).count() == 61 and score_quality(docs.limit(0), network).count() == 0
+    kept = keep_good(docs.filter("doc_id < 60"), train_quality(docs, labels)).collect()
+    assert {r.doc_id % 2 for r in kept} == {1} and len(kept) == 30
