@@ -12,11 +12,9 @@ from riskloom.llm.decontamination import remove_passages
 from riskloom.llm.near_duplicates import keep_one_of_each
 from riskloom.llm.piece_encoding import encode_texts
 from riskloom.llm.quality import keep_good, train_quality
-from riskloom.llm.surrogates import replace_personal_data
+from riskloom.llm.surrogates import replace_personal_data, session_secret
 from riskloom.session import checkpoint_dir
 
-SECRET = "corpus surrogates"
-
 
 def _recounted(docs: DataFrame, like: DataFrame) -> DataFrame:
     """The columns of ``like``, with ``n_chars`` after a change of the text."""
@@ -42,7 +40,7 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with surrogates in place of personal data."""
-    return _recounted(replace_personal_data(docs, SECRET), docs)
+    return _recounted(replace_personal_data(docs, session_secret(spark)), docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +59,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``. Each result is stored in a new folder below the
-    shared checkpoint folder, so a lost executor costs no more than its tasks of one stage."""
+    shared checkpoint folder, so a lost executor costs no more than its tasks of one stage. An empty
+    table gives an empty result; texts that are null or empty pass unless a stage rejects them."""
     docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
