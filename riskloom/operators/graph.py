@@ -46,3 +46,19 @@ def shortest_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int | Non
         reached = reached.unionByName(step)
         frontier = step
     return reached
+
+
+def reachable_pairs(edges: DataFrame) -> DataFrame:
+    """(src, dst) for every two nodes joined by a path of one or more edges, each pair once.
+
+    Each round extends only the pairs that the last one found, so cycles end. A node on a cycle
+    reaches itself.
+    """
+    checkpoint_dir(edges.sparkSession)
+    edges = edges.select("src", "dst").distinct().checkpoint()
+    reached = fresh = edges
+    while not fresh.isEmpty():
+        further = fresh.select("src", F.col("dst").alias("via")).join(edges.withColumnRenamed("src", "via"), "via").select("src", "dst").distinct()
+        fresh = further.join(reached, ["src", "dst"], "left_anti").checkpoint()
+        reached = reached.unionByName(fresh)
+    return reached

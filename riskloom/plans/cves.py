@@ -15,6 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from riskloom.functions import payloads as P
 from riskloom.functions.version import version_key
@@ -25,6 +26,13 @@ from riskloom.operators.version_sweeps import covered_counts
 RANGE_TYPE = "array<struct<from_version:string,to_version:string,from_inclusive:boolean,to_inclusive:boolean>>"
 
 
+def parsed_documents(landing: DataFrame) -> DataFrame:
+    """(crawled_at, raw_json, doc, cve_id) of the landed documents that name a CVE."""
+    return landing.filter(P.is_json_object("raw_json")).select(
+        "crawled_at", "raw_json", P.parse("raw_json", P.CVE_DOCUMENT).alias("doc")
+    ).withColumn("cve_id", F.col("doc.cveMetadata.cveId")).filter(F.col("cve_id").isNotNull() & (F.col("cve_id") != ""))
+
+
 def latest_documents(landing: DataFrame) -> DataFrame:
     """Per document id, the landing row with the latest crawl (then greatest raw_json).
 
@@ -33,10 +41,7 @@ def latest_documents(landing: DataFrame) -> DataFrame:
     ranges, description search) reuses the same exchange instead of re-reading and
     re-parsing the landing table.
     """
-    parsed = landing.filter(P.is_json_object("raw_json")).select(
-        "crawled_at", "raw_json", P.parse("raw_json", P.CVE_DOCUMENT).alias("doc")
-    ).withColumn("cve_id", F.col("doc.cveMetadata.cveId")).filter(F.col("cve_id").isNotNull() & (F.col("cve_id") != ""))
-    best = parsed.groupBy("cve_id").agg(F.max(F.struct("crawled_at", "raw_json", "doc")).alias("w"))
+    best = parsed_documents(landing).groupBy("cve_id").agg(F.max(F.struct("crawled_at", "raw_json", "doc")).alias("w"))
     return best.select("cve_id", F.col("w.crawled_at").alias("crawled_at"), F.col("w.doc").alias("doc"))
 
 
@@ -96,6 +101,24 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def cve_revisions(landing: DataFrame) -> DataFrame:
+    """Which severity and score each CVE had from when to when, from all its crawls.
+
+    Only the rating of each crawl is sorted, not its document. Crawls that repeat the rating
+    before them belong to its revision.
+    """
+    parsed = parsed_documents(landing).groupBy("cve_id", "crawled_at").agg(F.max(F.struct("raw_json", "doc"))["doc"].alias("doc"))
+    rated = flatten_documents(parsed).select("cve_id", "crawled_at", F.struct("severity", "cvss_score").alias("rating"))
+    in_time = Window.partitionBy("cve_id").orderBy("crawled_at")
+    begins = ~F.col("rating").eqNullSafe(F.lag("rating").over(in_time))
+    numbered = rated.withColumn("begins", begins.cast("int")).withColumn("revision", F.sum("begins").over(in_time).cast("int"))
+    revisions = numbered.groupBy("cve_id", "revision").agg(F.any_value("rating").alias("rating"), F.min("crawled_at").alias("valid_from"), F.count(F.lit(1)).alias("n_crawls"))
+    return revisions.select(
+        "cve_id", "revision", "rating.severity", "rating.cvss_score", "valid_from",
+        F.lead("valid_from").over(Window.partitionBy("cve_id").orderBy("revision")).alias("valid_to"), "n_crawls",
+    )
+
+
 def affected_entries(docs: DataFrame) -> DataFrame:
     """(cve_id, entry_index, product, versions) for every affected entry."""
     return docs.select(

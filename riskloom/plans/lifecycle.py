@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 
 from riskloom.functions import payloads as P
 from riskloom.functions.version import satisfies, version_key
-from riskloom.operators.graph import shortest_distances
+from riskloom.operators.graph import reachable_pairs, shortest_distances
 from riskloom.operators.ranking import global_position
 from riskloom.plans.gold import lifecycle_status
 
@@ -116,6 +116,32 @@ def eol_impacted_tools(gold: DataFrame, edges: DataFrame, as_of_date: Column) ->
     return dist.select(F.col("node").alias("tool_name"), F.col("depth").cast("int").alias("depth"))
 
 
+def dependency_risk(gold: DataFrame, edges: DataFrame) -> DataFrame:
+    """For every tool the open CVEs of all tools that it needs, directly or through others."""
+    pairs = reachable_pairs(edges.select(F.col("source_tool").alias("src"), F.col("target_tool").alias("dst"))).filter("src != dst")
+    risk = gold.select(F.col("tool_name").alias("dst"), F.col("total_cve_critical").alias("c"), F.col("total_cve_high").alias("h"))
+    needed = pairs.join(risk, "dst").groupBy(F.col("src").alias("tool_name")).agg(
+        F.count(F.lit(1)).alias("n_dependencies"), F.sum("c").alias("inherited_critical"), F.sum("h").alias("inherited_high"),
+        F.min_by("dst", F.struct(-F.col("c"), -F.col("h"), "dst")).alias("worst"),
+    )
+    counts = ["n_dependencies", "inherited_critical", "inherited_high"]
+    return gold.select("tool_name").join(needed, "tool_name", "left").select(
+        "tool_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+        F.when(F.col("inherited_critical") + F.col("inherited_high") > 0, F.col("worst")).alias("worst_dependency"),
+    )
+
+
+def version_compatibility(requested: DataFrame, sectioned: DataFrame, compat: DataFrame) -> DataFrame:
+    """For each requested (request_id, tool_name, version) that is a known release: its date, its
+    numbers of breaking changes and deprecations, and what exactly that version needs."""
+    releases = sectioned.select(
+        "tool_name", "version", "release_date", F.size("breaking_changes").cast("bigint").alias("n_breaking"), F.size("deprecated_apis").cast("bigint").alias("n_deprecated")
+    )
+    return requested.join(releases, ["tool_name", "version"]).join(compat, ["tool_name", "version"], "left").select(
+        "request_id", "tool_name", "version", "release_date", "n_breaking", "n_deprecated", "java_min", "scala", "dependencies"
+    )
+
+
 def spec_matches(gold: DataFrame, edges: DataFrame) -> DataFrame:
     target_latest = gold.select(F.col("tool_name").alias("target_tool"), F.col("latest_version").alias("version"))
     j = edges.join(target_latest, "target_tool")

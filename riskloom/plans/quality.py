@@ -10,6 +10,7 @@ per-tool partial counts whatever the number of checks. Results are one row per
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,6 +128,31 @@ def blog_suite(silver_blogs: DataFrame) -> DataFrame:
     return run_suite(silver_blogs, checks)
 
 
+def pass_ratios(table: DataFrame, checks: list[Check]) -> DataFrame:
+    """(tool_name, check, checked, passed, ratio, success): the share of a tool's rows, of those
+    with a value where a check asks for one, that pass. Without such rows a check fails."""
+    counts = [F.count_if(F.lit(True) if c.counted is None else c.counted).alias(f"n{i}") for i, c in enumerate(checks)]
+    failed = [F.count_if(c.unexpected).alias(f"u{i}") for i, c in enumerate(checks)]
+    results = F.array(*[
+        F.struct(F.lit(c.name).alias("check"), F.col(f"n{i}").alias("checked"), (F.col(f"n{i}") - F.col(f"u{i}")).alias("passed"), F.lit(c.mostly).alias("mostly"))
+        for i, c in enumerate(checks)
+    ])
+    ratio = F.try_divide(F.col("passed"), F.col("checked"))
+    return table.groupBy("tool_name").agg(*counts, *failed).select("tool_name", F.explode(results).alias("r")).select("tool_name", "r.*").select(
+        "tool_name", "check", "checked", "passed", ratio.alias("ratio"), F.coalesce(ratio >= F.col("mostly"), F.lit(False)).alias("success")
+    )
+
+
+def tolerant_suites(releases: DataFrame, cves: DataFrame, blogs: DataFrame, mostly: float = 0.95) -> DataFrame:
+    """Pass ratios of silver columns in which some missing or odd values are normal."""
+    suites = {
+        "releases": (releases, [not_null("release_date", mostly), regex("version", r"^\d+\.\d+", False, mostly)]),
+        "cves": (cves, [not_null("cvss_score", mostly), not_null("published_at", mostly), regex("cve_id", r"^CVE-\d{4}-\d{4,}$", False, mostly)]),
+        "blogs": (blogs, [not_null("title", mostly)]),
+    }
+    return reduce(DataFrame.unionByName, [pass_ratios(table, checks).select(F.lit(name).alias("suite"), "*") for name, (table, checks) in suites.items()])
+
+
 def summary(results: dict[str, DataFrame]) -> DataFrame:
     """(suite, tool_name, total, passed, failed, success, success_percent)."""
     stacked = None

@@ -13,7 +13,7 @@ costs one partial aggregate per task, not a hot partition.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -243,6 +243,26 @@ def silver_releases(rows: DataFrame) -> DataFrame:
     )
 
 
+PREVIEWED = ["breaking_changes", "breaking_changes_enriched", "deprecated_apis", "issues", "release_date"]
+
+
+def reprocess_preview(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """(tool_name, version, changed): the silver columns that a rebuild would change, for every
+    release it would change. Both inputs are release rows; sections and issues are only worked
+    out where the rows they come from differ."""
+    sources = ["release_date", "body", "is_tracker", "issues"]
+    both = kept.select("tool_name", "version", F.struct(*kept.columns).alias("old")).join(
+        rebuilt.select("tool_name", "version", F.struct(*kept.columns).alias("new")), ["tool_name", "version"]
+    )
+    same = reduce(lambda a, b: a & b, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in sources])
+    differing = both.filter(~same)
+    old, new = (
+        silver_releases(differing.select(f"{side}.*")).select("tool_name", "version", F.struct(*PREVIEWED).alias(side)) for side in ("old", "new")
+    )
+    changed = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in PREVIEWED]))
+    return old.join(new, ["tool_name", "version"]).select("tool_name", "version", changed.alias("changed")).filter(F.size("changed") > 0)
+
+
 def duplicate_keys_report(normalized: DataFrame, top: int = 5) -> DataFrame:
     """The most repeated (tool, normalised version) keys among valid release objects."""
     counts = (

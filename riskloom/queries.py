@@ -20,6 +20,7 @@ from riskloom.plans import assets as A
 from riskloom.plans import blogs as B
 from riskloom.plans import config_changes as C
 from riskloom.plans import cves as V
+from riskloom.plans import feeds as FD
 from riskloom.plans import gold as G
 from riskloom.plans import history as H
 from riskloom.plans import lifecycle as L
@@ -100,6 +101,14 @@ def reprocess_releases(spark, base):
     return Lake(spark, base).release_build.rows.select(*RELEASE_SLIM)
 
 
+def reprocess_preview(spark, base):
+    from riskloom.operators.tables import upsert_frames
+
+    lake = Lake(spark, base)
+    target, batch = _split_builds(lake)
+    return R.reprocess_preview(upsert_frames(target.rows, batch.rows, ["tool_name", "version"]), lake.release_build.rows)
+
+
 def duplicate_keys_report(spark, base):
     return R.duplicate_keys_report(Lake(spark, base).release_build.normalized)
 
@@ -158,6 +167,10 @@ def cve_incremental_upsert(spark, base):
     return upsert_frames(target, batch, ["cve_id", "tool_name"])
 
 
+def cve_revisions(spark, base):
+    return V.cve_revisions(Lake(spark, base).cve_landing)
+
+
 def cvss_enrichment_merge(spark, base):
     lake = Lake(spark, base)
     return V.enrich_scores(lake.cve_build.rows, lake.table("score_responses")).select(
@@ -278,6 +291,10 @@ def blogs_by_tag(spark, base):
     return B.blogs_by_tag(B.blog_rows(Lake(spark, base).table("feed_entries")))
 
 
+def feed_documents_to_blogs(spark, base):
+    return FD.feed_posts(FD.read_feeds(Lake(spark, base).table("feed_documents")))
+
+
 # ---- assets and alerts --------------------------------------------------------------
 def asset_inventory_sync(spark, base):
     return Lake(spark, base).assets
@@ -373,6 +390,17 @@ def eol_impacted_tools(spark, base):
     return L.eol_impacted_tools(lake.gold, L.dependency_edges(lake.gold, lake.compat_rows), lake.as_of_date)
 
 
+def dependency_risk(spark, base):
+    lake = Lake(spark, base)
+    return L.dependency_risk(lake.gold, L.dependency_edges(lake.gold, lake.compat_rows))
+
+
+def version_compatibility(spark, base):
+    lake = Lake(spark, base)
+    requested = S.version_requests(lake.requests, "version_detail").select("request_id", F.col("tool").alias("tool_name"), F.col("from_v").alias("version"))
+    return L.version_compatibility(requested, lake.release_build.sectioned, lake.compat_rows)
+
+
 def spec_matches(spark, base):
     lake = Lake(spark, base)
     return L.spec_matches(lake.gold, L.dependency_edges(lake.gold, lake.compat_rows))
@@ -388,6 +416,13 @@ def config_changes_extract(spark, base):
     return C.config_changes(lake.release_build.rows, lake.ranked_versions)
 
 
+def config_manual_overrides(spark, base):
+    """The hand-written configuration changes merged into those extracted from release notes."""
+    lake = Lake(spark, base)
+    extracted = C.config_changes(lake.release_build.rows, lake.ranked_versions)
+    return C.merge_overrides(extracted, C.parse_overrides(lake.table("config_overrides")))
+
+
 # ---- requests ----------------------------------------------------------------------------
 def _requests(lake: Lake, kind: str) -> DataFrame:
     return RQ.valid_requests(lake.requests, kind, lake.release_build.rows)
@@ -460,6 +495,11 @@ def dq_blog_suite(spark, base):
     return Q.blog_suite(B.blog_rows(Lake(spark, base).table("feed_entries")))
 
 
+def dq_pass_ratio(spark, base):
+    lake = Lake(spark, base)
+    return Q.tolerant_suites(lake.release_build.rows, lake.cve_build.rows, B.blog_rows(lake.table("feed_entries")))
+
+
 def dq_summary(spark, base):
     lake = Lake(spark, base)
     return Q.summary({
@@ -503,6 +543,18 @@ def nightly_refresh(spark, base):
     return run_nightly(spark, lake.table("product_catalog"), lake.eol_rows, wh, lake.as_of)
 
 
+def exposure_changes(spark, base):
+    """Builds a new warehouse from the registry and the processed CVE documents, then runs the alert night."""
+    from riskloom.plans.jobs import Warehouse
+    from riskloom.plans.nightly import run_exposure_alerts
+
+    lake, wh = Lake(spark, base), Warehouse(spark, run_folder(spark, "alerts"))
+    wh.table("silver_releases").sync(lake.release_build.silver)
+    wh.table("silver_cves").sync(V.CveBuild(lake.cve_landing.filter("processed"), lake.table("product_catalog")).rows)
+    wh.table("asset_inventory").sync(lake.table("asset_registry").distinct())
+    return run_exposure_alerts(spark, lake.cve_landing, lake.table("product_catalog"), lake.table("asset_export"), wh, lake.as_of)
+
+
 def create_empty_tables(spark, base):
     """Creates every table in a new warehouse, loads silver releases from the landing,
     runs the creation again (which must leave the loaded table alone) and lists every

@@ -63,6 +63,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("tool_name", S), T.StructField("from_version", S), T.StructField("to_version", S),
         T.StructField("old_license", S), T.StructField("new_license", S), T.StructField("changed_at", T.DateType()),
     ]),
+    "feed_documents": T.StructType([T.StructField("source_feed", S), T.StructField("tool_name", S), T.StructField("body_xml", S), T.StructField("fetched_at", TS)]),
     "config_overrides": T.StructType([T.StructField("tool_name", S), T.StructField("body_json", S)]),
     "tracker_versions": T.StructType([
         T.StructField("fetch_id", T.LongType()), T.StructField("project_key", S), T.StructField("tool_name", S),

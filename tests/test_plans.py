@@ -8,7 +8,7 @@ import pytest
 
 from riskloom import queries as q
 
-JOB_QUERIES = {"silver_snapshot_read", "create_empty_tables", "stream_release_ingest", "stream_critical_alerts"}
+JOB_QUERIES = {"silver_snapshot_read", "create_empty_tables", "stream_release_ingest", "stream_critical_alerts", "nightly_refresh", "exposure_changes"}
 SEARCHING = {"tool_search", "universal_search", "cve_product_match", "cve_ranges", "cve_rows", "cve_flatten"}
 
 
