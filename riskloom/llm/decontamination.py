@@ -10,6 +10,7 @@ whole arrays of hashes rule out nearly all of a text before the automaton reads
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -35,56 +36,81 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
         self.window = window
-        hashes, bounds, *_ = _hashed_words(pa.array([t for _, t in items], pa.string()))
+        whole = pa.RecordBatch.from_arrays([pa.array([t for _, t in items], pa.large_string())], names=["text"])
+        parts = [_hashed_words(part.column(0))[:2] for part in slices([whole], 0)] or [(np.zeros(0, np.uint64), np.zeros(1, np.int64))]
+        hashes, bounds = np.concatenate([h for h, _ in parts]), np.r_[0, np.cumsum(np.concatenate([np.diff(b) for _, b in parts]))]
         self.vocabulary, numbers = np.unique(hashes, return_inverse=True)
-        texts = [numbers[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        self.length, self.link, self.next = [0], [-1], [{}]
-        for text in set(map(tuple, texts)):
+        texts = [array("i", numbers[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        # Most states have one word that leads on. It stands in flat arrays; only further words need a dict.
+        self.length, self.link, self.word, self.to = array("i", [0]), array("i", [-1]), array("i", [-1]), array("i", [-1])
+        self.more: dict[int, dict[int, int]] = {}
+        for text in {t.tobytes(): t for t in texts}.values():
             last = 0
             for word in text:
                 last = self._extend(last, word)
-        self.owners: dict[int, set[str]] = {}  # by the state of a window
-        self.whole: dict[int, tuple[int, set[str]]] = {}  # by the state of a whole shorter item
-        for (name, _), text in zip(items, texts, strict=True):
+        self.names = [name for name, _ in items]
+        states, owners = array("i"), array("i")  # the state of each window, and the item that has it
+        self.whole: dict[int, int] = {}  # sizes of whole shorter items, by their state
+        for item, text in enumerate(texts):
             state = 0
             for i, word in enumerate(text):
-                state = self.next[state][word]
+                state = self._after(state, word)
                 if i + 1 >= window:
-                    self.owners.setdefault(self._suffix(state, window), set()).update([name] if name is not None else [])
+                    states.append(self._suffix(state, window))
+                    owners.append(item)
             if 0 < len(text) < window:
-                self.whole.setdefault(self._suffix(state, len(text)), (len(text), set()))[1].update([name] if name is not None else [])
+                states.append(self._suffix(state, len(text)))
+                owners.append(item)
+                self.whole[states[-1]] = len(text)
+        order = np.argsort(states, kind="stable")
+        self.states, self.owners = np.array(states, np.int32)[order], np.array(owners, np.int32)[order]
         self.least = min([min(len(t), window) for t in texts if t], default=0)
-        neighbours = [a[0] << 32 | a[1] for t in texts for a in zip(t, t[1:], strict=False)]
-        self.neighbours = np.unique(np.array(neighbours, np.int64))
+        inner = np.setdiff1d(np.arange(1, len(numbers)), bounds)  # words with one before them in their item
+        self.neighbours = np.unique(numbers[inner - 1].astype(np.int64) << 32 | numbers[inner])
+
+    def _after(self, state: int, word: int) -> int:
+        """The state that a word leads to, or -1."""
+        if self.word[state] == word:
+            return self.to[state]
+        more = self.more.get(state)
+        return more.get(word, -1) if more else -1
+
+    def _lead(self, state: int, word: int, to: int) -> None:
+        if self.word[state] in (-1, word):
+            self.word[state], self.to[state] = word, to
+        else:
+            self.more.setdefault(state, {})[word] = to
+
+    def _new(self, length: int, link: int) -> int:
+        self.length.append(length)
+        self.link.append(link)
+        self.word.append(-1)
+        self.to.append(-1)
+        return len(self.length) - 1
 
     def _extend(self, last: int, word: int) -> int:
         """Add a word after the state ``last``; returns the state of the longer text."""
-        length, link, follow = self.length, self.link, self.next
-        there = follow[last].get(word)
-        if there is not None:
+        length, link = self.length, self.link
+        there = self._after(last, word)
+        if there != -1:
             return there if length[there] == length[last] + 1 else self._split(last, word, there)
-        new = len(length)
-        length.append(length[last] + 1)
-        link.append(0)
-        follow.append({})
-        state = last
-        while state != -1 and word not in follow[state]:
-            follow[state][word] = new
+        new, state = self._new(length[last] + 1, 0), last
+        while state != -1 and (there := self._after(state, word)) == -1:
+            self._lead(state, word, new)
             state = link[state]
         if state != -1:
-            there = follow[state][word]
             link[new] = there if length[there] == length[state] + 1 else self._split(state, word, there)
         return new
 
     def _split(self, state: int, word: int, there: int) -> int:
         """Give the shorter passages of the state ``there`` a state of their own."""
-        copy = len(self.length)
-        self.length.append(self.length[state] + 1)
-        self.link.append(self.link[there])
-        self.next.append(dict(self.next[there]))
+        copy = self._new(self.length[state] + 1, self.link[there])
+        self.word[copy], self.to[copy] = self.word[there], self.to[there]
+        if there in self.more:
+            self.more[copy] = dict(self.more[there])
         self.link[there] = copy
-        while state != -1 and self.next[state].get(word) == there:
-            self.next[state][word] = copy
+        while state != -1 and self._after(state, word) == there:
+            self._lead(state, word, copy)
             state = self.link[state]
         return copy
 
@@ -97,23 +123,27 @@ class PassageIndex:
     def _stream(self, run: list[int], hit: np.ndarray, found: set[str]) -> None:
         """Mark in ``hit`` the words of a run that items cover, and collect the items."""
         state = matched = 0
+        reached = set()
         for i, word in enumerate(run):
-            while state and word not in self.next[state]:
+            while (after := self._after(state, word)) == -1 and state:
                 state = self.link[state]
                 matched = self.length[state]
-            if word in self.next[state]:
-                state, matched = self.next[state][word], matched + 1
+            if after != -1:
+                state, matched = after, matched + 1
             if matched >= self.window:
                 hit[i + 1 - self.window : i + 1] = True
-                found |= self.owners[self._suffix(state, self.window)]
+                reached.add(self._suffix(state, self.window))
             if self.whole:
                 shorter = state
                 while shorter > 0:
-                    size, names = self.whole.get(shorter, (0, ()))
+                    size = self.whole.get(shorter, 0)
                     if 0 < size <= matched:
                         hit[i + 1 - size : i + 1] = True
-                        found.update(names)
+                        reached.add(shorter)
                     shorter = self.link[shorter]
+        for state in reached:
+            first, last = np.searchsorted(self.states, (state, state + 1))
+            found.update(name for owner in self.owners[first:last] if (name := self.names[owner]) is not None)
 
     def search(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, list[set[str]]]:
         """Which words are hit, and the items found in each text."""

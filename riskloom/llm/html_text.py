@@ -33,6 +33,7 @@ IMPLIED_ENDS = {
 }
 CELL = {"td", "th", "caption"}
 WIDEST = 40  # letters; longer cells don't widen their column, so padding stays small
+DEEPEST = 16  # lists and quotes within so many others are not indented further
 
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 _WHITE = re.compile(r"[ \t\n\r\f]+")
@@ -164,8 +165,11 @@ class Page(HTMLParser):
             elif lines:
                 outer.end_line()
                 mark = self._mark(own[0]) if tag == "li" else "> " if tag == "blockquote" else "    " if tag == "dd" else ""
-                rest = mark if tag in ("blockquote", "dd") else " " * len(mark)
-                outer.add([((rest if i else mark) + line).rstrip() for i, line in enumerate(lines)])
+                if sum(self.open[t] for t in ("li", "blockquote", "dd")) < DEEPEST:
+                    rest = mark if tag in ("blockquote", "dd") else " " * len(mark)
+                    outer.add([((rest if i else mark) + line).rstrip() for i, line in enumerate(lines)])
+                else:
+                    outer.add([(mark + lines[0]).rstrip() if tag == "li" else lines[0], *lines[1:]])
         elif tag == "table":
             self.flow.end_line()
             self.flow.add(_aligned(own[1:]))

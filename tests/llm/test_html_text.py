@@ -51,3 +51,11 @@ def test_odd_rows(spark):
     rows = spark.createDataFrame([(1, None, "a"), (1, "", "b"), (None, "<p>x", None)], "page_id long, html string, text string")
     assert sorted(r.text for r in extract_text(rows).collect()) == ["", "", "x"]
     assert extract_text(rows.limit(0)).count() == 0
+
+
+def test_deep_nesting():
+    """Text and time grow with the page, not with its depth."""
+    for tag in ("<ul><li>", "<blockquote>", "<dl><dd>"):
+        text = page_text("".join(f"{tag}item {i}" for i in range(4000)))
+        assert re.findall(r"item \d+", text) == [f"item {i}" for i in range(4000)] and len(text) < 400_000
+    assert page_text("<ul><li>a<ul><li>b<ul><li>c</ul></ul></ul>") == "- a\n  - b\n    - c"
