@@ -24,6 +24,7 @@ from riskloom.plans import feeds as FD
 from riskloom.plans import gold as G
 from riskloom.plans import history as H
 from riskloom.plans import lifecycle as L
+from riskloom.plans import listing as LP
 from riskloom.plans import patching as P
 from riskloom.plans import quality as Q
 from riskloom.plans import releases as R
@@ -278,6 +279,13 @@ def breaking_recent(spark, base):
     return S.breaking_recent(lake.release_build.sectioned, lake.ranked_versions)
 
 
+def list_pages(spark, base):
+    lake = Lake(spark, base)
+    return LP.list_pages(
+        lake.table("list_requests"), lake.cve_build.rows, lake.gold, lake.release_build.sectioned, lake.ranked_versions, lake.as_of_ts, lake.as_of_date
+    )
+
+
 def changes_by_category(spark, base):
     return S.changes_by_category(R.classify_changes(Lake(spark, base).release_build.sectioned))
 

@@ -64,6 +64,11 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("old_license", S), T.StructField("new_license", S), T.StructField("changed_at", T.DateType()),
     ]),
     "feed_documents": T.StructType([T.StructField("source_feed", S), T.StructField("tool_name", S), T.StructField("body_xml", S), T.StructField("fetched_at", TS)]),
+    "list_requests": T.StructType([
+        T.StructField("request_id", T.LongType()), T.StructField("list_name", S), T.StructField("tool_name", S), T.StructField("severity", S),
+        T.StructField("lifecycle_status", S), T.StructField("search", S), T.StructField("days", T.IntegerType()), T.StructField("page", T.IntegerType()),
+        T.StructField("page_size", T.IntegerType()), T.StructField("requested_at", TS),
+    ]),
     "config_overrides": T.StructType([T.StructField("tool_name", S), T.StructField("body_json", S)]),
     "tracker_versions": T.StructType([
         T.StructField("fetch_id", T.LongType()), T.StructField("project_key", S), T.StructField("tool_name", S),
