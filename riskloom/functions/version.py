@@ -13,8 +13,8 @@ comparisons all work without a Python UDF:
   numerically and sort below alphanumeric ones (``is_alpha`` false < true); alphanumeric
   ones compare by code point; a shorter identifier list that is a prefix sorts first
   (native array ordering).
-* A number of up to 18 digits is held as such, beside an empty string. A longer one is held as
-  a number that grows with its length, beside its digits, so numbers of any length compare right.
+* A number that fits a bigint is held as such, beside an empty string. A longer one counts as the
+  largest bigint, beside its length and digits, so numbers of any length compare right.
 * Unparseable strings get the key of ``0.0.0``.
 
 Versions whose keys are equal (``3.6`` and ``3.6.0``) are ordered by the string itself
@@ -74,21 +74,22 @@ def normalize_tag(tag) -> Column:
 
 def _number(digits: Column) -> tuple[Column, Column]:
     """Digits as (bigint, string) that sort like the number they write."""
-    short = F.length(digits) <= 18
+    value = digits.try_cast("bigint")
     figures = F.regexp_replace(digits, "^0+(?=.)", "")
-    long_ = F.lit(10**18) + F.length(figures)
-    fits = short | (F.length(figures) <= 18)
-    return F.when(short, digits.try_cast("bigint")).when(fits, figures.try_cast("bigint")).otherwise(long_), F.when(fits, F.lit("")).otherwise(figures)
+    long_ = F.concat(F.lpad(F.length(figures).cast("string"), 9, "0"), figures)
+    return F.coalesce(value, F.lit(LARGEST)), F.when(value.isNull(), long_).otherwise("")
 
 
 def _parts(c):
     s = strip_ws(_col(c))
     s = F.coalesce(s, F.lit(""))
     ok = s.rlike(SEMVER_PATTERN)
+    roomy = F.length(_col(c)) > 18  # only then can a number be too long, which is rare
 
     def num(i):
         g = F.regexp_extract(s, SEMVER_PATTERN, i)
-        return _number(F.when(ok & (g != ""), g).otherwise(F.lit("0")))
+        value, digits = _number(g)
+        return F.when(ok & (g != ""), value).otherwise(F.lit(0).cast("bigint")), F.when(roomy & ok & (g != ""), digits).otherwise("")
 
     pre = F.when(ok, F.regexp_extract(s, SEMVER_PATTERN, 4)).otherwise(F.lit(""))
     return num(1), num(2), num(3), pre
@@ -108,6 +109,7 @@ def _pre_identifiers(pre: Column) -> Column:
     return F.when(pre == "", F.slice(ids, 1, 0)).otherwise(ids)
 
 
+LARGEST = 2**63 - 1
 CORE_FIELDS = ["major", "major_digits", "minor", "minor_digits", "patch", "patch_digits"]
 
 
