@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.components import connected
+from riskloom.llm.components import connected, stored
 from riskloom.llm.textbytes import LOWER, flat, map_texts, mix, prefix_hash, span_hash, word_grams, words
 
 WORD_BYTES = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
@@ -181,7 +181,7 @@ def differences(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     node = "struct<n: bigint, signature: bigint>"
     found = both.select("grams", "pivot_grams", "pivot", "node", "component").mapInArrow(compare, f"pivot {node}, node {node}, component {node}, grams array<long>")
-    rows = found.select("pivot", "node", "component", F.explode_outer("grams").alias("gram")).checkpoint()
+    rows = stored(found.select("pivot", "node", "component", F.explode_outer("grams").alias("gram")))
     often = rows.groupBy("pivot", "gram").agg(F.count("*").alias("often"))
     differ = F.collect_list(F.when(F.col("gram").isNotNull(), F.struct("often", "gram")))
     return rows.join(often, ["pivot", "gram"], "left").groupBy("pivot", "node", "component").agg(differ.alias("differ"), F.sum("often").alias("sum"))
@@ -248,21 +248,21 @@ def differing_alike(found: DataFrame, percent: int) -> DataFrame:
 
 def class_components(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     """Component of every class that is similar to another one."""
-    entries = second_prefixes(first_prefixes(docs, text, size, percent), percent).checkpoint()
-    sets = class_sets(docs, entries.select("node").distinct(), text, size).checkpoint()
+    entries = stored(second_prefixes(first_prefixes(docs, text, size, percent), percent))
+    sets = stored(class_sets(docs, entries.select("node").distinct(), text, size))
     similar_size = (F.col("a.n") * 100 >= F.col("b.n") * percent) & (F.col("b.n") * 100 >= F.col("a.n") * percent)
 
     # every class with the most copied one for each n-gram, the pivot: no more pairs than index entries
     pivots = entries.groupBy("gram").agg(F.max(F.struct("core", "node", "needed")).alias("pivot"))
     tied = entries.join(pivots, "gram").select(F.col("node").alias("a"), F.col("pivot.node").alias("b"), F.least("needed", "pivot.needed").alias("needed"))
     tied = tied.filter((F.col("a") != F.col("b")) & similar_size).groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("needed").alias("needed"))
-    links = verified(tied.filter("shared >= needed").select("a", "b"), sets, percent).checkpoint()
+    links = stored(verified(tied.filter("shared >= needed").select("a", "b"), sets, percent))
 
     # pairs from different components that share an n-gram: compared by how they differ from the centre of its pivot's group
     grouped = entries.join(connected(links), "node", "left").select("gram", "node", F.coalesce("component", "node").alias("component"))
     several = grouped.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("gram")
     members = grouped.join(several, "gram").join(pivots.select("gram", F.col("pivot.node").alias("pivot")), "gram")
-    found = difference_prefixes(differences(members.select("node", "component", "pivot").distinct(), sets), percent).checkpoint()
+    found = stored(difference_prefixes(differences(members.select("node", "component", "pivot").distinct(), sets), percent))
     to_centres = found.filter("similar and at = 0").select(F.col("node").alias("a"), F.col("centre").alias("b"))
     return connected(links.unionByName(to_centres).unionByName(verified(differing_alike(found, percent), sets, percent)))
 
@@ -275,7 +275,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     and A-Z are lower-cased. Texts without words, null ones too, are alone. Rows that repeat a key
     count as documents of their own; other columns are ignored.
     """
-    marked = signatures(docs, key, text, size).checkpoint()
+    marked = stored(signatures(docs, key, text, size))
     classes = marked.filter("n_shingles > 0").groupBy(F.struct(F.col("n_shingles").alias("n"), "signature").alias("node")).agg(F.min(key).alias("_least"))
     classes = classes.join(class_components(docs, text, size, percent), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = classes.groupBy("component").agg(F.min("_least").alias("component_id"))
@@ -293,7 +293,7 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     """
     row = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("mark")))
     rows = near_duplicates(docs.select(row.alias("id"), F.col(text).alias("text")), size, percent, "id", "text").filter(F.col("id").isNotNull())
-    doubtful = rows.groupBy("id").agg(F.count("*").alias("often"), F.min("component_id").alias("least")).filter("often > 1 or least != id").checkpoint()
+    doubtful = stored(rows.groupBy("id").agg(F.count("*").alias("often"), F.min("component_id").alias("least")).filter("often > 1 or least != id"))
 
     # Most texts are neither gone nor repeated. A bit array of fixed size tells so, and they stay where they are.
     at, bit = F.xxhash64("id").bitwiseAND(F.lit(DOUBT_WORDS - 1)).alias("at"), F.shiftrightunsigned(F.xxhash64("id"), 58).cast("int")
