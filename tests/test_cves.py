@@ -2,6 +2,7 @@
 against the plain-Python statement of the rules."""
 
 import json
+import time
 
 import pytest
 
@@ -123,6 +124,15 @@ def test_substring_strategies_agree(spark):
     assert broadcast == grams == brute
 
 
+def test_long_texts_are_searched_in_time_that_grows_with_their_length(spark):
+    terms = spark.createDataFrame([("needle",), ("tail of it",), ("absent",)], "term string")
+    texts = spark.range(40).select("id", F.concat(F.repeat(F.lit("hay "), 25_000), F.lit("needle"), F.repeat(F.lit(" hay"), 15), F.lit("tail of it")).alias("text"))
+    begun = time.monotonic()
+    found = substring_matches(terms, texts, ["id"], max_pairs=0).groupBy("term").count().collect()
+    assert {r["term"]: r["count"] for r in found} == {"needle": 40, "tail of it": 40}
+    assert time.monotonic() - begun < 60
+
+
 def _compare_tables(spark, base):
     land = read_rows(base, "cve_landing")
     cat = read_rows(base, "product_catalog")
