@@ -37,3 +37,11 @@ def test_scan_prunes_columns(spark, smoke_dir):
     assert "notes" not in plan.split("ReadSchema")[1].split("\n")[0]
     plan = q.cve_stats(spark, smoke_dir)._jdf.queryExecution().executedPlan().toString()
     assert "processed" not in plan.split("ReadSchema")[1].split("\n")[0] or "raw_json" in plan
+
+
+@pytest.mark.parametrize("name, landing", [
+    ("version_diff_cves", "cve_landing"),
+])
+def test_landed_documents_are_parsed_once(spark, smoke_dir, name, landing):
+    """The report reads a stored table several times, not the landing table."""
+    assert not [f for f in getattr(q, name)(spark, smoke_dir).inputFiles() if landing in f]
