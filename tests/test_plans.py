@@ -44,6 +44,7 @@ def test_scan_prunes_columns(spark, smoke_dir):
     ("version_list", "release_landing"),
     ("list_pages", "cve_landing"),
     ("asset_csv_export", "release_landing"),
+    ("asset_patch_plan", "release_landing"),
 ])
 def test_landed_documents_are_parsed_once(spark, smoke_dir, name, landing):
     """The report reads a stored table several times, not the landing table."""
