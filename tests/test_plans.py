@@ -47,6 +47,7 @@ def test_scan_prunes_columns(spark, smoke_dir):
     ("asset_patch_plan", "release_landing"),
     ("asset_risk_overview", "cve_landing"),
     ("upgrade_path", "release_landing"),
+    ("alert_history", "cve_landing"),
 ])
 def test_landed_documents_are_parsed_once(spark, smoke_dir, name, landing):
     """The report reads a stored table several times, not the landing table."""
