@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.textbytes import LOWER, flat, map_texts, prefix_hash, slices, span_hash, strings, words
+from riskloom.llm.textbytes import LOWER, flat, map_batches, map_texts, prefix_hash, slices, span_hash, strings, words
 
 #: Bytes of a word: digits, lower-case letters (after lower-casing) and all that isn't ASCII.
 WORD_BYTES = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
@@ -233,7 +233,7 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, coverag
         for part in slices(batches, place):
             yield cleaned(part)
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

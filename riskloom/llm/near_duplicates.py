@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected, stored
-from riskloom.llm.textbytes import LOWER, flat, map_texts, mix, prefix_hash, span_hash, word_grams, words
+from riskloom.llm.textbytes import LOWER, flat, map_batches, map_texts, mix, prefix_hash, span_hash, word_grams, words
 
 WORD_BYTES = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 MOST_MATCHES = 8  # shared n-grams that a prefix may ask for
@@ -123,7 +123,7 @@ def second_prefixes(entries: DataFrame, percent: int) -> DataFrame:
                     found[name].append(np.full(len(kept), value, np.int64))
             yield _arrow({k: np.concatenate([np.zeros(0, np.int64), *v]) for k, v in found.items()})
 
-    return shared.mapInArrow(cut, "gram long, n long, signature long, needed long, core long").select("gram", F.struct("n", "signature").alias("node"), "needed", "core")
+    return map_batches(shared, cut, "gram long, n long, signature long, needed long, core long").select("gram", F.struct("n", "signature").alias("node"), "needed", "core")
 
 
 def class_sets(docs: DataFrame, nodes: DataFrame, text: str, size: int) -> DataFrame:
@@ -165,7 +165,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select([2, 3]).filter(pa.array(right, pa.bool_()))
 
     node = "struct<n: bigint, signature: bigint>"
-    return both.mapInArrow(check, f"a {node}, b {node}")
+    return map_batches(both, check, f"a {node}, b {node}")
 
 
 def differences(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -180,7 +180,7 @@ def differences(members: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[2:], grams], names=["pivot", "node", "component", "grams"])
 
     node = "struct<n: bigint, signature: bigint>"
-    found = both.select("grams", "pivot_grams", "pivot", "node", "component").mapInArrow(compare, f"pivot {node}, node {node}, component {node}, grams array<long>")
+    found = map_batches(both.select("grams", "pivot_grams", "pivot", "node", "component"), compare, f"pivot {node}, node {node}, component {node}, grams array<long>")
     rows = stored(found.select("pivot", "node", "component", F.explode_outer("grams").alias("gram")))
     often = rows.groupBy("pivot", "gram").agg(F.count("*").alias("often"))
     differ = F.collect_list(F.when(F.col("gram").isNotNull(), F.struct("often", "gram")))
@@ -231,7 +231,7 @@ def difference_prefixes(differing: DataFrame, percent: int) -> DataFrame:
     node = "struct<n: bigint, signature: bigint>"
     schema = f"pivot {node}, centre {node}, node {node}, component {node}, gram long, at long, few boolean, many boolean, differ long, similar boolean"
     columns = ["pivot", F.col("centre.node").alias("centre"), "node", "component", "members", F.col("node.n").alias("n"), F.col("centre.node.n").alias("m")]
-    return both.select(*columns, F.col("differ").alias("own"), F.col("centre.differ").alias("other")).mapInArrow(cut, schema)
+    return map_batches(both.select(*columns, F.col("differ").alias("own"), F.col("centre.differ").alias("other")), cut, schema)
 
 
 def differing_alike(found: DataFrame, percent: int) -> DataFrame:

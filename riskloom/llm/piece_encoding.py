@@ -285,7 +285,7 @@ def _mapped(docs: DataFrame, model: str, key: str, text: str, columns: str, made
         ids, offsets = tables.encode(part.column(1))
         return pa.RecordBatch.from_arrays([part.column(0), *made(ids, offsets, *tables.decode(ids, offsets), tables)], names=[key, *names])
 
-    return map_texts(docs.select(key, text), text, f"`{key}` {docs.schema[key].dataType.simpleString()}, {columns}", each, 4 << 20)
+    return map_texts(docs.select(key, text), text, f"`{key}` {docs.schema[key].dataType.simpleString()}, {columns}", each, 1 << 20)
 
 
 def document_encodings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.textbytes import flat, map_texts, slices
+from riskloom.llm.textbytes import flat, map_batches, map_texts, slices
 
 FILTERS, WIDTH, STEP = 12, 5, 2
 HALF_CHUNK = 64  # filter places; a chunk is two halves, and each half but the ends is in two chunks
@@ -162,7 +162,7 @@ def keep_good(docs: DataFrame, network: QualityNetwork, text: str = "text") -> D
         for part in slices(batches, place):
             yield part.filter(pa.array(weights.value.score(*flat(part.column(place))) >= ACCEPTED))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

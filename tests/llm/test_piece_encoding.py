@@ -7,7 +7,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from riskloom.llm.piece_encoding import PieceModel, document_encodings, encode_texts
+from riskloom.llm.piece_encoding import PieceModel, _mapped, document_encodings, encode_texts
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +63,10 @@ def test_table(spark, smoke_dir, documents, library):
         ids = library.encode(text, add_eos=True)
         want[key] = (len(ids), sha(" ".join(map(str, ids))), sha(library.decode(ids)))
     assert {r[0]: tuple(r)[1:] for r in document_encodings(spark, smoke_dir).collect()} == want
+
+
+def test_a_worker_encodes_little_text_at_once(spark, path):
+    docs = spark.range(0, 300, 1, 1).selectExpr("id AS doc_id", "repeat('some words ', 1000) AS text")
+    rows = _mapped(docs, path, "doc_id", "text", "at_once long", lambda ids, offsets, data, ends, _: [pa.array([len(data)] * (len(offsets) - 1), pa.int64())])
+    found = [r.at_once for r in rows.collect()]
+    assert len(found) == 300 and max(found) <= 1 << 20
