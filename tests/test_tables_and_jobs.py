@@ -31,6 +31,22 @@ def test_snapshot_upsert_and_time_travel(spark, scratch):
     assert t.versions() == [v0, v1, again]
 
 
+def test_upsert_computes_its_source_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [(2, "B"), (None, "n"), (None, "n"), (3, "c")]
+    t = SnapshotTable(spark, f"{scratch}/t")
+    t.commit(spark.createDataFrame([(1, "a"), (2, "b"), (None, "old")], "k int, v string"))
+    t.upsert(spark.createDataFrame(rows, "k int, v string").mapInArrow(counted, "k int, v string"), ["k"])
+    assert seen.value == len(rows)
+    assert sorted(map(str, t.read().collect())) == sorted(map(str, spark.createDataFrame([(1, "a"), (None, "old"), *rows], "k int, v string").collect()))
+
+
 def test_create_if_missing_leaves_existing(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     created = wh.create_empty_tables()
