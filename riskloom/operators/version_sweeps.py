version_list: version keys of affected ranges are computed once per range

Symptom: Counting the CVEs of each release took most of the query's CPU time.
Evidence: In the event log one stage, which cuts overlapping ranges, used 282 of 380 CPU seconds. Its expression contained the parsed version keys several times, and worked them out again for every range of a CVE.
Fix: The parsed ranges are a column of their own, and the cutting reads that column. Patch plans and the asset risk reports use the same sweep.
Effect: at 1 GB of input CPU 2653 -> 1399 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 215 -> 57 s, peak JVM execution memory of a task 523 -> 523 MB; at 6 GB of input CPU 10945 -> 4871 s, shuffle 9.94 -> 9.94 GB, spill 0.03 -> 0.03 GB, read 5.89 -> 5.89 GB, longest task 282 -> 92 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 1 GB of input CPU 2200 -> 1205 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 134 -> 49 s, peak JVM execution memory of a task 523 -> 523 MB.

@@ -25,9 +25,9 @@ def _mark(version: Column, side: Column | int, open_end: int | None = None) -> C
     return F.struct(level.alias("level"), version_key(version).alias("key"), (F.lit(side) if isinstance(side, int) else side).alias("side"))
 
 
-def _pieces(ranges: Column) -> Column:
-    """The ranges of one owner cut so that no version lies in two of them."""
-    spans = F.array_sort(F.filter(
+def _spans(ranges: Column) -> Column:
+    """The ranges of one owner as sorted pairs of marks, without empty ones."""
+    return F.array_sort(F.filter(
         F.transform(ranges, lambda r: F.struct(
             _mark(r["from_version"], F.when(r["from_inclusive"], F.lit(BEFORE)).otherwise(F.lit(AFTER)), 0).alias("start"),
             _mark(r["to_version"], F.when(r["to_inclusive"], F.lit(AFTER)).otherwise(F.lit(BEFORE)), 2).alias("stop"),
@@ -35,16 +35,16 @@ def _pieces(ranges: Column) -> Column:
         lambda s: s["start"] < s["stop"],
     ))
 
-    def uncovered(all_spans: Column) -> Column:
-        return F.filter(
-            F.transform(all_spans, lambda s, i: F.struct(
-                F.greatest(s["start"], F.coalesce(F.array_max(F.transform(F.slice(all_spans, F.lit(1), i), lambda e: e["stop"])), s["start"])).alias("start"),
-                s["stop"].alias("stop"),
-            )),
-            lambda s: s["start"] < s["stop"],
-        )
 
-    return F.when(F.size(ranges) <= 1, spans).otherwise(uncovered(spans))
+def _pieces(spans: Column) -> Column:
+    """The spans of one owner cut so that no version lies in two of them."""
+    return F.filter(
+        F.transform(spans, lambda s, i: F.struct(
+            F.greatest(s["start"], F.coalesce(F.array_max(F.transform(F.slice(spans, F.lit(1), i), lambda e: e["stop"])), s["start"])).alias("start"),
+            s["stop"].alias("stop"),
+        )),
+        lambda s: s["start"] < s["stop"],
+    )
 
 
 def covered_counts(owners: DataFrame, points: DataFrame, counts: dict[str, Column]) -> DataFrame:
@@ -56,7 +56,9 @@ def covered_counts(owners: DataFrame, points: DataFrame, counts: dict[str, Colum
     its ranges cover the point. Points that nothing covers have zeros.
     """
     names = list(counts)
-    pieces = owners.select("tool", *[F.coalesce(c, F.lit(False)).cast("int").alias(n) for n, c in counts.items()], F.explode(_pieces(F.col("ranges"))).alias("piece"))
+    # Keys of versions are costly and every span is looked at several times, so spans are a column of their own.
+    spans = owners.select("tool", *[F.coalesce(c, F.lit(False)).cast("int").alias(n) for n, c in counts.items()], _spans(F.col("ranges")).alias("spans"))
+    pieces = spans.select("tool", *names, F.explode(_pieces(F.col("spans"))).alias("piece"))
     pieces = pieces.filter(F.greatest(*names, F.lit(0)) > 0)
     steps = pieces.select("tool", *names, F.explode(F.array(
         F.struct(F.col("piece.start").alias("mark"), F.lit(1).alias("step")), F.struct(F.col("piece.stop").alias("mark"), F.lit(-1).alias("step")),

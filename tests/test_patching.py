@@ -40,6 +40,15 @@ def test_covered_counts(spark):
     assert {(r.tool, r.version): (r.every, r.y) for r in got} == want and len(got) == len(points)
 
 
+def test_version_keys_of_ranges_are_computed_once(spark):
+    """Only the projection that makes the spans parses versions, not the operators that read them."""
+    owners = spark.createDataFrame([("t", [("1.0", "1.5", True, False)])], f"tool string, ranges {RANGES}")
+    counts = covered_counts(owners, spark.createDataFrame([("t", "1.1")], "tool string, version string"), {"n": F.lit(True)})
+    plan = counts._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    parsing = [line.strip(" :+-").split(" ")[0] for line in plan if "from_version" in line and "regexp_extract" in line]
+    assert parsing == ["Project"]
+
+
 def test_earliest_from(spark):
     releases = [("t", "1.0", 5), ("t", "1.1.0", 9), ("t", "2.0", 7), ("t", "3.0", None), ("u", "1.0", 1)]
     asked = [("t", v) for v in ("0.1", "1.0.0", "1.1", "1.1.1", "2.0.0", "2.1")] + [("w", "1.0")]
